@@ -229,6 +229,31 @@ PAIRS_PER_ALERT_TYPE_SQL = _P + """
 SELECT type, count(*) AS n_pairs, count(DISTINCT ("partition", "offset")) AS n_readings
 FROM pairs WHERE type IS NOT NULL GROUP BY type"""
 
+AUDIT_READINGS_SQL = _R + """
+SELECT 'Key: ' || coalesce(station, 'null') || ' Temperature: ' || coalesce(CAST(temperature AS VARCHAR), 'null')
+       || ' Location: ' || coalesce(location, 'null') AS line
+FROM readings"""
+
+AUDIT_ALERTS_SQL = _A + """
+SELECT 'Key: ' || coalesce(station, 'null') || ' type: ' || coalesce(type, 'null')
+       || ' Location: ' || coalesce(location, 'null') AS line
+FROM alerts"""
+
+LATE_ROWS_PER_TOPIC_SQL = """
+WITH m AS (
+    SELECT topic, "partition", "offset", "timestamp" AS ts FROM reading_messages
+    UNION ALL
+    SELECT topic, "partition", "offset", "timestamp" AS ts FROM alert_messages
+),
+scanned AS (
+    SELECT topic, ts, max(ts) OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                   RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+    FROM m
+)
+SELECT topic, count(*) AS n_messages,
+       count(*) FILTER (WHERE prev_max - ts > INTERVAL 24 HOUR) AS n_late
+FROM scanned GROUP BY topic"""
+
 # Job name -> statement.
 BY_JOB = {
     "ingest_readings": INGEST_READINGS_SQL,
@@ -259,4 +284,7 @@ BY_JOB = {
     "hourly_avg_temperature_under_red_alert": HOURLY_AVG_TEMPERATURE_UNDER_RED_ALERT_SQL,
     "hourly_min_temperature_per_red_alert_station": HOURLY_MIN_TEMPERATURE_PER_RED_ALERT_STATION_SQL,
     "pairs_per_alert_type": PAIRS_PER_ALERT_TYPE_SQL,
+    "audit_readings": AUDIT_READINGS_SQL,
+    "audit_alerts": AUDIT_ALERTS_SQL,
+    "late_rows_per_topic": LATE_ROWS_PER_TOPIC_SQL,
 }

@@ -4,24 +4,29 @@ from __future__ import annotations
 
 import pytest
 
-from stationpulse.plans import batch
+from stationpulse.plans import batch, feeds
 from stationpulse.plans.expected_sql import BY_JOB
 from tests.compare import assert_same
 
 
+def _job(name):
+    return getattr(batch, name, None) or getattr(feeds, name)
+
+
 @pytest.mark.parametrize("job", sorted(BY_JOB))
 def test_job_matches_sql(spark, sf001, job):
-    df = getattr(batch, job)(spark, sf001)
+    df = _job(job)(spark, sf001)
     assert_same(df, sf001, BY_JOB[job])
 
 
 @pytest.mark.parametrize("job", ["ingest_readings", "reading_payload_rejects",
                                  "alert_payload_rejects", "reading_alert_pairs",
                                  "station_summary", "hourly_avg_temperature_under_red_alert",
-                                 "pairs_per_alert_type"])
+                                 "pairs_per_alert_type", "late_rows_per_topic",
+                                 "audit_alerts", "payload_validation_report"])
 def test_job_matches_sql_on_odd_tables(spark, job):
     from tests.conftest import data_root
     import os
     odd = os.path.join(data_root(), "odd")
-    df = getattr(batch, job)(spark, odd)
+    df = _job(job)(spark, odd)
     assert_same(df, odd, BY_JOB[job])
