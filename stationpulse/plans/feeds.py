@@ -39,12 +39,23 @@ FEED_QUERIES = (
 )
 
 
-def _feed_rows(df: DataFrame, query: str, key: Column, value: Column,
-               window_start: Column | None = None) -> DataFrame:
-    return df.select(F.lit(query).alias("query"), key.cast("string").alias("key"),
-                     (window_start if window_start is not None
-                      else F.lit(None).cast("timestamp")).alias("window_start"),
-                     value.alias("value"))
+def _entry(query: str, key: Column, value: Column, window_start: Column | None = None) -> Column:
+    return F.struct(F.lit(query).alias("query"), key.cast("string").alias("key"),
+                    (window_start if window_start is not None
+                     else F.lit(None).cast("timestamp")).alias("window_start"),
+                    value.alias("value"))
+
+
+def _fan_out(aggregated: DataFrame, entries: list[Column]) -> DataFrame:
+    """Turn each aggregated row into the feed rows it contributes.
+
+    Every entry is null unless it applies to the row's grouping set; one
+    explode emits the applicable ones.  Each aggregate is thus computed
+    once and read once, whatever number of results it feeds.
+    """
+    return (aggregated.select(F.explode(F.array(*entries)).alias("entry"))
+            .where(F.col("entry").isNotNull())
+            .select("entry.*"))
 
 
 def results_feed_from(readings: DataFrame, alerts: DataFrame) -> DataFrame:
@@ -52,6 +63,7 @@ def results_feed_from(readings: DataFrame, alerts: DataFrame) -> DataFrame:
     station_seed = A.STATION_RANGE_SEED
     location_seed = A.LOCATION_RANGE_SEED
 
+    # One pass over the readings: grouping sets (station) and (location).
     per_reading_key = (readings.select("station", "location", "temperature")
                        .groupingSets([["station"], ["location"]], "station", "location")
                        .agg(F.count(F.lit(1)).alias("n"),
@@ -59,19 +71,36 @@ def results_feed_from(readings: DataFrame, alerts: DataFrame) -> DataFrame:
                             F.max("temperature").alias("hi"),
                             F.avg("temperature").alias("mean"),
                             F.grouping("station").alias("by_location")))
-    by_station = per_reading_key.where((F.col("by_location") == 0)
-                                       & F.col("station").isNotNull())
-    by_location = per_reading_key.where((F.col("by_location") == 1)
-                                        & F.col("location").isNotNull())
-
+    station_row = (F.col("by_location") == 0) & F.col("station").isNotNull()
+    location_row = (F.col("by_location") == 1) & F.col("location").isNotNull()
+    reading_rows = _fan_out(per_reading_key, [
+        F.when(location_row, _entry("readings_per_location", F.col("location"),
+                                    X.integer_text(F.col("n")))),
+        F.when(station_row, _entry(
+            "temperature_range_per_station_seeded", F.col("station"),
+            X.range_text(F.least("lo", F.lit(station_seed[0])),
+                         F.greatest("hi", F.lit(station_seed[1]))))),
+        F.when(location_row, _entry(
+            "temperature_range_per_location_seeded", F.col("location"),
+            X.range_text(F.least("lo", F.lit(location_seed[0])),
+                         F.greatest("hi", F.lit(location_seed[1]))))),
+        F.when(station_row, _entry("avg_temperature_per_station", F.col("station"),
+                                   X.double_text(F.col("mean")))),
+    ])
+
+    # One pass over the alerts: grouping sets (station) and (type).
     per_alert_key = (alerts.select("station", "type")
                      .groupingSets([["station"], ["type"]], "station", "type")
                      .agg(F.count(F.lit(1)).alias("n"),
                           F.grouping("station").alias("by_type")))
-    alerts_by_station = per_alert_key.where((F.col("by_type") == 0)
-                                            & F.col("station").isNotNull())
-    alerts_by_type = per_alert_key.where((F.col("by_type") == 1) & F.col("type").isNotNull())
-
+    alert_rows = _fan_out(per_alert_key, [
+        F.when((F.col("by_type") == 0) & F.col("station").isNotNull(),
+               _entry("alerts_per_station", F.col("station"), X.integer_text(F.col("n")))),
+        F.when((F.col("by_type") == 1) & F.col("type").isNotNull(),
+               _entry("alerts_per_type", F.col("type"), X.integer_text(F.col("n")))),
+    ])
+
+    # One join; red-only results are filtered aggregates over the same pairs.
     pairs = (C.reading_alert_pairs(readings, alerts)
              .select("station", "location", "temperature", "type",
                      F.window("ts", A.HOUR).start.alias("hour")))
@@ -84,40 +113,24 @@ def results_feed_from(readings: DataFrame, alerts: DataFrame) -> DataFrame:
                          F.avg(F.when(is_red, F.col("temperature"))).alias("avg_red"),
                          F.count(F.when(is_red, 1)).alias("n_red"),
                          F.grouping_id("location", "station", "hour").alias("set_id")))
-    # grouping_id bits: location, station, hour (1 = not grouped on it).
-    hourly_location = per_pair_key.where((F.col("set_id") == 2) & F.col("location").isNotNull())
-    red_station = per_pair_key.where((F.col("set_id") == 5) & (F.col("n_red") > 0))
-    red_hour = per_pair_key.where((F.col("set_id") == 6) & (F.col("n_red") > 0))
-    red_all = per_pair_key.where((F.col("set_id") == 7) & (F.col("n_red") > 0))
-
+    # grouping_id bits, high to low: location, station, hour (1 = rolled up).
+    set_id = F.col("set_id")
+    has_red = F.col("n_red") > 0
     red_key = F.lit(C.RED)
-    parts = [
-        _feed_rows(by_location, "readings_per_location", F.col("location"),
-                   X.integer_text(F.col("n"))),
-        _feed_rows(by_station, "temperature_range_per_station_seeded", F.col("station"),
-                   X.range_text(F.least("lo", F.lit(station_seed[0])),
-                                F.greatest("hi", F.lit(station_seed[1])))),
-        _feed_rows(by_location, "temperature_range_per_location_seeded", F.col("location"),
-                   X.range_text(F.least("lo", F.lit(location_seed[0])),
-                                F.greatest("hi", F.lit(location_seed[1])))),
-        _feed_rows(alerts_by_station, "alerts_per_station", F.col("station"),
-                   X.integer_text(F.col("n"))),
-        _feed_rows(alerts_by_type, "alerts_per_type", F.col("type"), X.integer_text(F.col("n"))),
-        _feed_rows(red_all, "min_temperature_under_red_alert", red_key,
-                   X.integer_text(F.col("min_red"))),
-        _feed_rows(hourly_location, "hourly_max_temperature_per_alerted_location",
-                   F.col("location"), X.integer_text(F.col("max_all")), F.col("hour")),
-        _feed_rows(red_station, "min_temperature_per_red_alert_station", F.col("station"),
-                   X.integer_text(F.col("min_red"))),
-        _feed_rows(by_station, "avg_temperature_per_station", F.col("station"),
-                   X.double_text(F.col("mean"))),
-        _feed_rows(red_hour, "hourly_avg_temperature_under_red_alert", red_key,
-                   X.double_text(F.col("avg_red")), F.col("hour")),
-    ]
-    feed = parts[0]
-    for part in parts[1:]:
-        feed = feed.unionByName(part)
-    return feed
+    pair_rows = _fan_out(per_pair_key, [
+        F.when((set_id == 7) & has_red, _entry("min_temperature_under_red_alert", red_key,
+                                               X.integer_text(F.col("min_red")))),
+        F.when((set_id == 2) & F.col("location").isNotNull(),
+               _entry("hourly_max_temperature_per_alerted_location", F.col("location"),
+                      X.integer_text(F.col("max_all")), F.col("hour"))),
+        F.when((set_id == 5) & has_red, _entry("min_temperature_per_red_alert_station",
+                                               F.col("station"),
+                                               X.integer_text(F.col("min_red")))),
+        F.when((set_id == 6) & has_red, _entry("hourly_avg_temperature_under_red_alert",
+                                               red_key, X.double_text(F.col("avg_red")),
+                                               F.col("hour"))),
+    ])
+    return reading_rows.unionByName(alert_rows).unionByName(pair_rows)
 
 
 def results_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

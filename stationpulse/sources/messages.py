@@ -45,7 +45,7 @@ def read_messages(spark: SparkSession, path: str, spread: bool = True) -> DataFr
     if spread:
         cores = spark.sparkContext.defaultParallelism
         if len(messages.inputFiles()) < cores:
-            messages = messages.repartition(cores)
+            messages = messages.repartition(cores, "partition", "offset")
     return messages
 
 
