@@ -70,9 +70,10 @@ def only_fields(fields: Column, allowed: tuple[str, ...]) -> Column:
     return F.size(fields) == total
 
 
-def _kind(element: Column) -> Column:
+def kind_of(element: Column) -> Column:
     """Type name of a VARIANT element: BIGINT, DECIMAL(p,s), DOUBLE,
-    STRING, BOOLEAN, VOID (JSON null), OBJECT<...> or ARRAY<...>."""
+    STRING, BOOLEAN, VOID (JSON null), OBJECT<...> or ARRAY<...>; null when
+    the element is absent."""
     return F.schema_of_variant(element)
 
 
@@ -81,17 +82,18 @@ def _is_number(kind: Column) -> Column:
             | kind.startswith("DECIMAL"))
 
 
-def _is_nested(kind: Column) -> Column:
-    return kind.startswith("OBJECT") | kind.startswith("ARRAY")
+def is_nested_kind(kind: Column) -> Column:
+    """True when the element is a JSON object or array (false when absent)."""
+    return F.coalesce(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(False))
 
 
-def temperature_value(element: Column) -> Column:
+def temperature_value(element: Column, kind: Column) -> Column:
     """The temperature as INT, or null when the element is not a valid one.
 
-    Absent or JSON null gives 0.  Numbers are truncated toward zero and must
-    fit 32 bits; strings must hold a decimal integer that fits 32 bits.
+    ``kind`` is :func:`kind_of` the element.  Absent or JSON null gives 0.
+    Numbers are truncated toward zero and must fit 32 bits; strings must
+    hold a decimal integer that fits 32 bits.
     """
-    kind = _kind(element)
     as_text = F.try_variant_get(element, "$", "string")
     return (F.when(element.isNull() | (kind == "VOID"), F.lit(0))
             .when(_is_number(kind), F.try_variant_get(element, "$", "int"))
@@ -99,47 +101,42 @@ def temperature_value(element: Column) -> Column:
                   F.try_variant_get(element, "$", "int")))
 
 
-def text_value(element: Column) -> Column:
+def text_value(element: Column, kind: Column) -> Column:
     """A text field: strings as they are, other scalars as their JSON text,
     absent or null as null.  Objects and arrays give null as well; check
-    them with :func:`is_nested_value`."""
-    kind = _kind(element)
+    them with :func:`is_nested_kind`."""
     return (F.when(element.isNull() | (kind == "VOID"), F.lit(None).cast("string"))
             .when(kind == "STRING", F.try_variant_get(element, "$", "string"))
-            .when(~_is_nested(kind), F.to_json(element)))
+            .when(~is_nested_kind(kind), F.to_json(element)))
 
 
-def is_nested_value(element: Column) -> Column:
-    """True when the element is a JSON object or array."""
-    return F.coalesce(_is_nested(_kind(element)), F.lit(False))
+def reading_payload(fields: Column, temperature: Column, temperature_kind: Column,
+                    location: Column, location_kind: Column) -> Column:
+    """Decode parsed reading fields into ``struct(outcome, temperature,
+    location)``; ``outcome`` is ``valid`` or the reject reason.
 
-
-def reading_payload(fields: Column) -> Column:
-    """Decode parsed reading fields (see :func:`parse_object`) into
-    ``struct(outcome, temperature, location)``; ``outcome`` is ``valid`` or
-    the reject reason."""
-    temperature_el = fields.getItem("temperature")
-    location_el = fields.getItem("location")
-    temperature = temperature_value(temperature_el)
+    ``fields`` is :func:`parse_object` of the payload; the other arguments
+    are its two elements and their :func:`kind_of`, computed once upstream.
+    """
+    value = temperature_value(temperature, temperature_kind)
     outcome = (F.when(fields.isNull(), F.lit(NOT_JSON))
                .when(~only_fields(fields, READING_FIELDS), F.lit(UNKNOWN_FIELD))
-               .when(temperature.isNull(), F.lit(BAD_TEMPERATURE))
-               .when(is_nested_value(location_el), F.lit(BAD_LOCATION))
+               .when(value.isNull(), F.lit(BAD_TEMPERATURE))
+               .when(is_nested_kind(location_kind), F.lit(BAD_LOCATION))
                .otherwise(F.lit(VALID)))
     return F.struct(outcome.alias("outcome"),
-                    temperature.alias("temperature"),
-                    text_value(location_el).alias("location"))
+                    value.alias("temperature"),
+                    text_value(location, location_kind).alias("location"))
 
 
-def alert_payload(fields: Column) -> Column:
+def alert_payload(fields: Column, alert_type: Column, type_kind: Column,
+                  location: Column, location_kind: Column) -> Column:
     """Decode parsed alert fields into ``struct(outcome, type, location)``."""
-    type_el = fields.getItem("type")
-    location_el = fields.getItem("location")
     outcome = (F.when(fields.isNull(), F.lit(NOT_JSON))
                .when(~only_fields(fields, ALERT_FIELDS), F.lit(UNKNOWN_FIELD))
-               .when(is_nested_value(type_el), F.lit(BAD_TYPE))
-               .when(is_nested_value(location_el), F.lit(BAD_LOCATION))
+               .when(is_nested_kind(type_kind), F.lit(BAD_TYPE))
+               .when(is_nested_kind(location_kind), F.lit(BAD_LOCATION))
                .otherwise(F.lit(VALID)))
     return F.struct(outcome.alias("outcome"),
-                    text_value(type_el).alias("type"),
-                    text_value(location_el).alias("location"))
+                    text_value(alert_type, type_kind).alias("type"),
+                    text_value(location, location_kind).alias("location"))

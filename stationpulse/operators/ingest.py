@@ -16,7 +16,10 @@ from stationpulse.functions import payload as P
 from stationpulse.schemas import ALERT_COLUMNS, READING_COLUMNS, REJECT_COLUMNS
 
 
-def _decode(messages: DataFrame, payload_struct) -> DataFrame:
+_BASE = ["topic", "partition", "offset", "ts", "station", "key", "value"]
+
+
+def _decode(messages: DataFrame, payload_struct, field_names: tuple[str, str]) -> DataFrame:
     # The parse runs inside a Generate over a one-element array.  Filters
     # and projections above it see the parsed map as a plain column, so the
     # optimizer cannot copy the JSON parse into each of them: every payload
@@ -27,23 +30,31 @@ def _decode(messages: DataFrame, payload_struct) -> DataFrame:
         P.utf8_text(F.col("key")).alias("station"),
         "key", "value",
         F.inline(F.array(F.struct(P.parse_object(F.col("value")).alias("fields")))))
-    return (parsed
-            .select("topic", "partition", "offset", "ts", "station", "key", "value",
-                    payload_struct(F.col("fields")).alias("payload"))
-            .select("topic", "partition", "offset", "ts", "station", "key", "value",
-                    "payload.*"))
+    first, second = field_names
+    fields = F.col("fields")
+    # A second Generate fixes the two elements and their kinds the same way:
+    # a filter on the outcome cannot be pushed below it and recompute them.
+    kinds = parsed.select(*_BASE, "fields", F.inline(F.array(F.struct(
+        fields.getItem(first).alias("e1"),
+        fields.getItem(second).alias("e2"),
+        P.kind_of(fields.getItem(first)).alias("k1"),
+        P.kind_of(fields.getItem(second)).alias("k2")))))
+    return (kinds
+            .select(*_BASE, payload_struct(fields, F.col("e1"), F.col("k1"),
+                                           F.col("e2"), F.col("k2")).alias("payload"))
+            .select(*_BASE, "payload.*"))
 
 
 def decode_readings(messages: DataFrame) -> DataFrame:
     """Reading messages with their decode: ``topic, partition, offset, ts,
     station, key, value, outcome, temperature, location``."""
-    return _decode(messages, P.reading_payload)
+    return _decode(messages, P.reading_payload, P.READING_FIELDS)
 
 
 def decode_alerts(messages: DataFrame) -> DataFrame:
     """Alert messages with their decode: ``topic, partition, offset, ts,
     station, key, value, outcome, type, location``."""
-    return _decode(messages, P.alert_payload)
+    return _decode(messages, P.alert_payload, P.ALERT_FIELDS)
 
 
 def valid_readings(messages: DataFrame) -> DataFrame:
