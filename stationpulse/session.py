@@ -8,7 +8,10 @@ from pyspark.sql import SparkSession
 # re-plans joins and aggregates from measured sizes: it turns a join into a
 # broadcast only when the measured side is under the broadcast threshold,
 # splits skewed join partitions (one station may send a third of all
-# readings) and coalesces small shuffle partitions.
+# readings) and coalesces small shuffle partitions.  Streaming state lives
+# in RocksDB off the JVM heap, so join state for a busy station does not
+# pressure garbage collection; changelog checkpointing commits only the
+# changes of each micro-batch.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -17,6 +20,7 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

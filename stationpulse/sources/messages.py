@@ -55,14 +55,19 @@ def stream_messages(spark: SparkSession, path: str,
 
     ``path`` is a folder of Parquet files or a single Parquet file; new
     files dropped into the folder become new micro-batches.  A single file
-    is streamed by watching its folder with a file-name filter.
+    is streamed by watching its folder with a file-name filter; like a
+    small batch input, it is then hash-spread by message id over all cores
+    before decoding, since one file of one row group would otherwise be
+    decoded by one task.  Folders, which deliver many files per
+    micro-batch, are read as they are.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if path.endswith(".parquet") and not _is_dir(path):
         folder, name = os.path.split(path.rstrip("/"))
-        return reader.option("pathGlobFilter", name).load(folder)
+        messages = reader.option("pathGlobFilter", name).load(folder)
+        return messages.repartition(spark.sparkContext.defaultParallelism, "partition", "offset")
     return reader.load(path)
 
 

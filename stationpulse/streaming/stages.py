@@ -153,3 +153,42 @@ def run_to_end(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query {query.name or query.id} failed: {error}")
+
+
+def start_text_log(lines: DataFrame, path: str, checkpoint: str,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Append a stream of ``line`` strings to text files through the
+    exactly-once file sink (audit logs)."""
+    writer = (lines.select("line").writeStream.format("text").outputMode("append")
+              .option("checkpointLocation", checkpoint))
+    return _with_trigger(writer, trigger).start(path)
+
+
+def _echo(rows) -> None:
+    for row in rows:
+        print(row[0], flush=True)
+
+
+def start_archive(spark: SparkSession, feed_path: str, archive_path: str, checkpoint: str,
+                  trigger: dict | None = None, echo: bool = True) -> StreamingQuery:
+    """Follow a results feed and append each new message to text files as
+    ``<key> => <value>``; with ``echo``, each task also prints its lines to
+    its log.
+
+    The feed is read as a file stream, so a message is archived when its
+    micro-batch folder appears.  A retried feed batch rewrites its folder
+    with new file names, so archiving is at-least-once.
+    """
+    from stationpulse.operators.publish import archive_lines
+
+    schema = T.StructType(FEED_SCHEMA.fields + [T.StructField("query", T.StringType())])
+    feed = spark.readStream.schema(schema).parquet(feed_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = archive_lines(batch)
+        lines.write.mode("append").text(archive_path)
+        if echo:
+            lines.foreachPartition(_echo)
+
+    writer = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _with_trigger(writer, trigger).start()

@@ -101,3 +101,25 @@ def test_rejects_set_aside_by_the_continuous_ingest(spark, tmp_path):
     assert outcomes == ["bad_temperature", "unknown_field", "valid"]
     rejected = table.where("outcome <> 'valid'").select("key", "value").collect()
     assert all(r.key == "1" and r.value.startswith("{") for r in rejected)
+
+
+def test_archive_and_audit_follow_the_streams(spark, tmp_path):
+    from stationpulse.operators import aggregates as A
+    from stationpulse.operators import publish as P
+    job, topics = _job(spark, tmp_path)
+    topics.readings(("7", at(1, 1, 0), 3, "Beja"), ("7", at(1, 1, 5), -2, None),
+                    ("8", at(1, 1, 9), 5, "Faro"))
+    S.run_to_end(job.ingest("readings"))
+    S.run_to_end(job.publish("readings_per_location",
+                             P.count_messages(A.readings_per_location(job.valid("readings")),
+                                              "location", "n_readings")))
+    archive = str(tmp_path / "archive")
+    S.run_to_end(S.start_archive(spark, job.ws.feed(), archive, job.ws.checkpoint("archive")))
+    lines = sorted(r.value for r in spark.read.text(archive).collect())
+    assert lines == ["Beja => 1", "Faro => 1"]
+    audit = str(tmp_path / "audit")
+    S.run_to_end(S.start_text_log(P.reading_audit_lines(job.valid("readings")), audit,
+                                  job.ws.checkpoint("audit")))
+    got = sorted(r.value for r in spark.read.text(audit).collect())
+    assert got == ["Key: 7 Temperature: -2 Location: null", "Key: 7 Temperature: 3 Location: Beja",
+                   "Key: 8 Temperature: 5 Location: Faro"]
