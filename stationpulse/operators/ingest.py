@@ -107,19 +107,19 @@ def validation_report(reading_messages: DataFrame, alert_messages: DataFrame) ->
 
 
 def ingested_table(decoded: DataFrame, valid_columns: list[str]) -> DataFrame:
-    """One table holding both sides of a decode, partitioned by ``outcome``.
+    """One table holding both sides of a decode, to be partitioned by
+    ``outcome``.
 
     Valid rows keep their typed columns; rejected rows keep the message text
     (``key``, ``value``) for inspection or replay.  Writing this single table
     parses each payload once and scans the input once.
     """
     is_valid = F.col("outcome") == P.VALID
-    extra = [c for c in valid_columns if c not in ("partition", "offset")]
     return decoded.select(
         *valid_columns,
         F.when(~is_valid, P.utf8_text(F.col("key"))).alias("key"),
         F.when(~is_valid, P.utf8_text(F.col("value"))).alias("value"),
-        "outcome") if extra else decoded
+        "outcome")
 
 
 def write_ingested(decoded: DataFrame, valid_columns: list[str], path: str) -> None:
