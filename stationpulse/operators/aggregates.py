@@ -226,3 +226,20 @@ def station_summary(readings: DataFrame, alerts: DataFrame,
         "station", "n_readings", "min_temperature", "max_temperature", "avg_temperature",
         F.coalesce("n_alerts", F.lit(0)).cast("bigint").alias("n_alerts"),
         F.coalesce("n_red_alerts", F.lit(0)).cast("bigint").alias("n_red_alerts"))
+
+
+def hourly_alert_coverage(readings: DataFrame, covered: DataFrame) -> DataFrame:
+    """``window_start, n_readings, n_near_alert, share`` per reading hour:
+    all valid readings, those in ``covered`` (readings near an alert), and
+    the share covered.  Both sides are counted per hour before they meet,
+    so the join is over one row per hour."""
+    def per_hour(df: DataFrame, name: str) -> DataFrame:
+        return (df.groupBy(_hour().alias("window"))
+                .agg(_count(name))
+                .select(F.col("window.start").alias("window_start"), name))
+    total = per_hour(readings, "n_readings")
+    near = per_hour(covered, "n_near_alert")
+    joined = total.join(near, "window_start", "left")
+    n_near = F.coalesce(F.col("n_near_alert"), F.lit(0)).cast("bigint")
+    return joined.select("window_start", "n_readings", n_near.alias("n_near_alert"),
+                         (n_near / F.col("n_readings")).alias("share"))

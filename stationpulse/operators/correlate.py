@@ -62,19 +62,29 @@ def match(readings: DataFrame, alerts: DataFrame,
     ``with_reading_id`` also the reading's ``partition`` and ``offset``.
     Null stations never match.
     """
-    width = 2 * micros(tolerance)
-    tol = micros(tolerance)
     reading_cols = ["station", "ts", "temperature", "location"]
     if with_reading_id:
         reading_cols += ["partition", "offset"]
-    r = (readings
-         .where(F.col("station").isNotNull())
-         .select(*reading_cols)
-         .withColumn("bucket", F.floor(F.unix_micros("ts") / F.lit(width))))
+    r, a, condition = _bucketed(readings.select(*reading_cols), alerts, tolerance, ["type"])
+    out = [r["station"], F.greatest(r["ts"], a["a_ts"]).alias("ts"), a["type"],
+           r["temperature"], r["location"]]
+    if with_reading_id:
+        out += [r["partition"], r["offset"]]
+    return r.join(a, condition, "inner").select(*out)
+
+
+def _bucketed(readings: DataFrame, alerts: DataFrame, tolerance: timedelta,
+              alert_cols: list[str] | None = None):
+    """The bucketed sides of the interval join and its condition."""
+    width = 2 * micros(tolerance)
+    tol = micros(tolerance)
+    r = readings.where(F.col("station").isNotNull()).withColumn(
+        "bucket", F.floor(F.unix_micros("ts") / F.lit(width)))
     alert_us = F.unix_micros("ts")
     a = (alerts
          .where(F.col("station").isNotNull())
-         .select(F.col("station").alias("a_station"), F.col("ts").alias("a_ts"), "type",
+         .select(F.col("station").alias("a_station"), F.col("ts").alias("a_ts"),
+                 *(alert_cols or []),
                  F.explode(F.array(F.floor((alert_us - F.lit(tol)) / F.lit(width)),
                                    F.floor((alert_us + F.lit(tol)) / F.lit(width))))
                  .alias("a_bucket")))
@@ -83,11 +93,16 @@ def match(readings: DataFrame, alerts: DataFrame,
                  & (r["bucket"] == a["a_bucket"])
                  & (a["a_ts"] >= r["ts"] - window)
                  & (a["a_ts"] <= r["ts"] + window))
-    out = [r["station"], F.greatest(r["ts"], a["a_ts"]).alias("ts"), a["type"],
-           r["temperature"], r["location"]]
-    if with_reading_id:
-        out += [r["partition"], r["offset"]]
-    return r.join(a, condition, "inner").select(*out)
+    return r, a, condition
+
+
+def readings_near_alerts(readings: DataFrame, alerts: DataFrame,
+                         tolerance: timedelta = DEFAULT_TOLERANCE) -> DataFrame:
+    """The readings that have at least one alert of their station within
+    ``tolerance``, each reading row once however many alerts it has (a
+    left semi join on the same bucketed key)."""
+    r, a, condition = _bucketed(readings, alerts, tolerance)
+    return r.join(a, condition, "left_semi").drop("bucket")
 
 
 def reading_alert_pairs(readings: DataFrame, alerts: DataFrame,

@@ -173,6 +173,14 @@ def pairs_per_alert_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.pairs_per_alert_type(pairs)
 
 
+def hourly_red_alert_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reading hour, the valid readings and how many of them lie within
+    an hour of a red alert of their station."""
+    readings = T.readings(spark, tables_dir)
+    covered = C.readings_near_alerts(readings, C.red_alerts(T.alerts(spark, tables_dir)))
+    return A.hourly_alert_coverage(readings, covered)
+
+
 # ---------------------------------------------------------------- ingest writers
 
 

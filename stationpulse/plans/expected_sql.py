@@ -254,6 +254,18 @@ SELECT topic, count(*) AS n_messages,
        count(*) FILTER (WHERE prev_max - ts > INTERVAL 24 HOUR) AS n_late
 FROM scanned GROUP BY topic"""
 
+HOURLY_RED_ALERT_COVERAGE_SQL = _RA + """
+, flagged AS (
+    SELECT date_trunc('hour', r.ts) AS window_start,
+           EXISTS (SELECT 1 FROM alerts a
+                   WHERE a.type = 'red' AND a.station = r.station
+                     AND a.ts BETWEEN r.ts - INTERVAL 1 HOUR AND r.ts + INTERVAL 1 HOUR) AS near
+    FROM readings r
+)
+SELECT window_start, count(*) AS n_readings, count(*) FILTER (WHERE near) AS n_near_alert,
+       count(*) FILTER (WHERE near) / count(*) AS share
+FROM flagged GROUP BY window_start"""
+
 # Job name -> statement.
 BY_JOB = {
     "ingest_readings": INGEST_READINGS_SQL,
@@ -287,4 +299,5 @@ BY_JOB = {
     "audit_readings": AUDIT_READINGS_SQL,
     "audit_alerts": AUDIT_ALERTS_SQL,
     "late_rows_per_topic": LATE_ROWS_PER_TOPIC_SQL,
+    "hourly_red_alert_coverage": HOURLY_RED_ALERT_COVERAGE_SQL,
 }
