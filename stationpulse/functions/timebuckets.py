@@ -34,9 +34,17 @@ def hour_start(ts: Column) -> Column:
 
 def utc_day(ts: Column) -> Column:
     """The UTC calendar date of ``ts``."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(floor_div(F.unix_micros(ts), MICROS_PER_DAY).cast("int"))
 
 
-def bucket_index(ts: Column, width_us: int) -> Column:
-    """Index of the epoch-aligned bucket of ``width_us`` microseconds holding ts."""
-    return F.floor(F.unix_micros(ts) / F.lit(width_us))
+def floor_div(value: Column, divisor: int) -> Column:
+    """Exact floor division of a BIGINT by a positive constant (also for
+    negative values), without a detour through floating point."""
+    exact = value - F.pmod(value, F.lit(divisor))
+    return (exact / F.lit(divisor)).cast("long")
+
+
+def bucket_index(ts: Column, width_us: int, shift_us: int = 0) -> Column:
+    """Index of the epoch-aligned bucket of ``width_us`` microseconds holding
+    ``ts + shift_us``."""
+    return floor_div(F.unix_micros(ts) + F.lit(shift_us), width_us)

@@ -32,7 +32,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationpulse.functions.timebuckets import micros
+from stationpulse.functions.timebuckets import bucket_index, micros
 
 RED = "red"
 DEFAULT_TOLERANCE = timedelta(hours=1)
@@ -79,14 +79,13 @@ def _bucketed(readings: DataFrame, alerts: DataFrame, tolerance: timedelta,
     width = 2 * micros(tolerance)
     tol = micros(tolerance)
     r = readings.where(F.col("station").isNotNull()).withColumn(
-        "bucket", F.floor(F.unix_micros("ts") / F.lit(width)))
-    alert_us = F.unix_micros("ts")
+        "bucket", bucket_index(F.col("ts"), width))
     a = (alerts
          .where(F.col("station").isNotNull())
          .select(F.col("station").alias("a_station"), F.col("ts").alias("a_ts"),
                  *(alert_cols or []),
-                 F.explode(F.array(F.floor((alert_us - F.lit(tol)) / F.lit(width)),
-                                   F.floor((alert_us + F.lit(tol)) / F.lit(width))))
+                 F.explode(F.array(bucket_index(F.col("ts"), width, -tol),
+                                   bucket_index(F.col("ts"), width, tol)))
                  .alias("a_bucket")))
     window = _interval(tolerance)
     condition = ((r["station"] == a["a_station"])

@@ -29,7 +29,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationpulse.functions.timebuckets import micros
+from stationpulse.functions.timebuckets import floor_div, micros
 
 DEFAULT_GRACE = timedelta(hours=24)
 BLOCK_OFFSETS = 1 << 14
@@ -42,11 +42,11 @@ def previous_max_timestamp(messages: DataFrame, block_offsets: int = BLOCK_OFFSE
     lower offset in the same topic and partition (null for the first)."""
     rows = (messages
             .select("topic", "partition", "offset", F.col("timestamp").alias("ts"))
-            .withColumn("block", F.floor(F.col("offset") / F.lit(block_offsets))))
+            .withColumn("block", floor_div(F.col("offset"), block_offsets)))
     keys = ["topic", "partition"]
 
     blocks = (rows.groupBy(*keys, "block").agg(F.max("ts").alias("block_max"))
-              .withColumn("super", F.floor(F.col("block") / F.lit(blocks_per_super))))
+              .withColumn("super", floor_div(F.col("block"), blocks_per_super)))
     supers = blocks.groupBy(*keys, "super").agg(F.max("block_max").alias("super_max"))
     before_super = supers.select(
         *keys, "super",
