@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stationpulse.functions import payload as P
 from stationpulse.operators import correlate as C
 from stationpulse.operators import ingest
+from stationpulse.operators.tap import tap_outcomes, tap_rows
 from stationpulse.schemas import (
     ALERT_COLUMNS,
     ALERT_SCHEMA,
@@ -53,6 +54,7 @@ def start_ingest(messages: DataFrame, kind: str, table_path: str, checkpoint: st
         decoded, columns = ingest.decode_alerts(messages), ALERT_COLUMNS
     else:
         raise ValueError(f"unknown message kind {kind!r}")
+    decoded = tap_outcomes(decoded, f"ingest_{kind}")
     writer = (ingest.ingested_table(decoded, columns).writeStream
               .format("parquet").partitionBy("outcome")
               .option("checkpointLocation", checkpoint))
@@ -91,6 +93,7 @@ def start_pairs(readings: DataFrame, alerts: DataFrame, table_path: str, checkpo
     delay = f"{int(grace.total_seconds())} seconds"
     pairs = C.match(readings.withWatermark("ts", delay), alerts.withWatermark("ts", delay),
                     tolerance)
+    pairs = tap_rows(pairs, "pairs")
     writer = (pairs.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     return _with_trigger(writer, trigger).start(table_path)

@@ -123,3 +123,34 @@ def test_archive_and_audit_follow_the_streams(spark, tmp_path):
     got = sorted(r.value for r in spark.read.text(audit).collect())
     assert got == ["Key: 7 Temperature: -2 Location: null", "Key: 7 Temperature: 3 Location: Beja",
                    "Key: 8 Temperature: 5 Location: Faro"]
+
+
+def test_ingest_and_pairs_report_taps(spark, tmp_path):
+    job, topics = _job(spark, tmp_path)
+    topics.readings(("0", at(1, 10, 0), 10, "Beja"), ("0", at(1, 10, 5), 11, "Beja"))
+    topics._drop("readings", [("0", at(1, 10, 6), {"temperature": True})])
+    topics.alerts(("0", at(1, 10, 30), "red", "Beja"))
+    query = job.ingest("readings")
+    S.run_to_end(query)
+    metrics = [p["observedMetrics"]["ingest_readings"] for p in query.recentProgress
+               if p.get("observedMetrics")]
+    assert sum(m["messages"] for m in metrics) == 3
+    assert sum(m["valid"] for m in metrics) == 2 and sum(m["rejected"] for m in metrics) == 1
+    S.run_to_end(job.ingest("alerts"))
+    pairs = job.pairs()
+    S.run_to_end(pairs)
+    seen = [p["observedMetrics"]["pairs"]["rows"] for p in pairs.recentProgress
+            if p.get("observedMetrics")]
+    assert sum(seen) == 2
+
+
+def test_batch_tap_counts_without_changing_rows(spark, sf0001):
+    from pyspark.sql import Observation
+    from stationpulse.operators import ingest
+    from stationpulse.operators.tap import tap_outcomes
+    from stationpulse.plans import tables
+    seen = Observation("decode")
+    decoded = tap_outcomes(ingest.decode_readings(tables.reading_messages(spark, sf0001)), seen)
+    n = decoded.count()
+    got = seen.get
+    assert got["messages"] == n and got["valid"] + got["rejected"] == n
