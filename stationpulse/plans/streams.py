@@ -81,124 +81,167 @@ def _job(spark: SparkSession, tables_dir: str, name: str) -> ContinuousJob:
     return ContinuousJob(spark, new_workspace(spark, name), sources)
 
 
-def _single_stream(spark: SparkSession, tables_dir: str, name: str, kind: str,
-                   results: Callable[[DataFrame], DataFrame],
-                   feed: str = RESULTS_FEED) -> DataFrame:
-    job = _job(spark, tables_dir, name)
-    S.run_to_end(job.ingest(kind))
-    S.run_to_end(job.publish(name, results(job.valid(kind)), feed))
-    return job.latest(name, feed)
+def _hourly_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.withWatermark("ts", f"{int(S.GRACE.total_seconds())} seconds")
 
 
-def _pair_stream(spark: SparkSession, tables_dir: str, name: str,
-                 results: Callable[[DataFrame], DataFrame], hourly: bool) -> DataFrame:
-    job = _job(spark, tables_dir, name)
-    S.run_to_end(job.ingest("readings"))
-    S.run_to_end(job.ingest("alerts"))
-    S.run_to_end(job.pairs())
-    S.run_to_end(job.publish(name, results(job.pair_stream())))
-    return job.latest(name, hourly=hourly)
+# ------------------------------------------------------------ published results
 
 
-def _hourly_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.withWatermark("ts", f"{int(S.GRACE.total_seconds())} seconds")
+def _hourly_text(df: DataFrame, key: str, value: str) -> DataFrame:
+    return df.select(F.col(key).alias("key"), "window_start",
+                     F.col(value).cast("string").alias("value"))
 
 
-# ------------------------------------------------------------ one topic
+# Result name -> (input: readings, alerts or pairs; results of that input as
+# key/value messages; feed).  Hourly results also carry ``window_start``.
+PUBLISHED: dict[str, tuple[str, Callable[[DataFrame], DataFrame], str]] = {
+    "readings_per_station": (
+        "readings",
+        lambda r: P.count_messages(A.readings_per_station(r), "station", "n_readings"),
+        READING_COUNT_FEED),
+    "readings_per_location": (
+        "readings",
+        lambda r: P.count_messages(A.readings_per_location(r), "location", "n_readings"),
+        RESULTS_FEED),
+    "temperature_range_per_station_seeded": (
+        "readings",
+        lambda r: P.range_messages(A.temperature_range_per_station(r, seeded=True), "station"),
+        RESULTS_FEED),
+    "temperature_range_per_location_seeded": (
+        "readings",
+        lambda r: P.range_messages(A.temperature_range_per_location(r, seeded=True), "location"),
+        RESULTS_FEED),
+    "alerts_per_station": (
+        "alerts",
+        lambda a: P.count_messages(A.alerts_per_station(a), "station", "n_alerts"),
+        RESULTS_FEED),
+    "alerts_per_type": (
+        "alerts",
+        lambda a: P.count_messages(A.alerts_per_type(a), "type", "n_alerts"),
+        RESULTS_FEED),
+    "avg_temperature_per_station": (
+        "readings",
+        lambda r: P.mean_messages(A.avg_temperature_per_station(r), "station"),
+        RESULTS_FEED),
+    "min_temperature_under_red_alert": (
+        "pairs",
+        lambda p: P.count_messages(A.min_temperature_per_type(C.red_alerts(p)),
+                                   "type", "min_temperature"),
+        RESULTS_FEED),
+    "hourly_max_temperature_per_alerted_location": (
+        "pairs",
+        lambda p: _hourly_text(A.hourly_max_temperature_per_location(_hourly_pairs(p)),
+                               "location", "max_temperature"),
+        RESULTS_FEED),
+    "min_temperature_per_red_alert_station": (
+        "pairs",
+        lambda p: P.count_messages(A.min_temperature_per_station(C.red_alerts(p)),
+                                   "station", "min_temperature"),
+        RESULTS_FEED),
+    "hourly_avg_temperature_under_red_alert": (
+        "pairs",
+        lambda p: _hourly_text(A.hourly_avg_temperature_per_type(_hourly_pairs(C.red_alerts(p))),
+                               "type", "avg_temperature"),
+        RESULTS_FEED),
+}
+HOURLY = {"hourly_max_temperature_per_alerted_location", "hourly_avg_temperature_under_red_alert"}
+
+
+def start_published(job: ContinuousJob, name: str):
+    """Start the aggregate that publishes result ``name``."""
+    source, results, feed = PUBLISHED[name]
+    rows = job.pair_stream() if source == "pairs" else job.valid(source)
+    return job.publish(name, results(rows), feed)
+
+
+def deploy(job: ContinuousJob, names: list[str] | None = None) -> list:
+    """Start every stage of the continuous jobs on ``job``: both ingests,
+    the pairs join and the published aggregates (all, or ``names``).
+
+    With a processing-time trigger the queries run side by side, each stage
+    reading the table the previous one appends to.  Returns the started
+    queries, ingests first.
+    """
+    names = list(PUBLISHED) if names is None else names
+    # Starting a file sink creates its table folder and commit log, so each
+    # downstream stream can be started right after its upstream.
+    queries = [job.ingest("readings"), job.ingest("alerts")]
+    if any(PUBLISHED[n][0] == "pairs" for n in names):
+        queries.append(job.pairs())
+    queries.extend(start_published(job, name) for name in names)
+    return queries
+
+
+def _published(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    source, _, feed = PUBLISHED[name]
+    job = _job(spark, tables_dir, name)
+    if source == "pairs":
+        S.run_to_end(job.ingest("readings"))
+        S.run_to_end(job.ingest("alerts"))
+        S.run_to_end(job.pairs())
+    else:
+        S.run_to_end(job.ingest(source))
+    S.run_to_end(start_published(job, name))
+    return job.latest(name, feed, hourly=name in HOURLY)
 
 
 def readings_per_station_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running reading count per station, published to its own feed."""
-    return _single_stream(
-        spark, tables_dir, "readings_per_station", "readings",
-        lambda r: P.count_messages(A.readings_per_station(r), "station", "n_readings"),
-        feed=READING_COUNT_FEED)
+    return _published(spark, tables_dir, "readings_per_station")
 
 
 def readings_per_location_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running reading count per location, published to the results feed."""
-    return _single_stream(
-        spark, tables_dir, "readings_per_location", "readings",
-        lambda r: P.count_messages(A.readings_per_location(r), "location", "n_readings"))
+    return _published(spark, tables_dir, "readings_per_location")
 
 
 def temperature_range_per_station_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running seeded range per station as ``' Min:<min> Max:<max>'``."""
-    return _single_stream(
-        spark, tables_dir, "temperature_range_per_station_seeded", "readings",
-        lambda r: P.range_messages(A.temperature_range_per_station(r, seeded=True), "station"))
+    return _published(spark, tables_dir, "temperature_range_per_station_seeded")
 
 
 def temperature_range_per_location_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running seeded range per location as ``' Min:<min> Max:<max>'``."""
-    return _single_stream(
-        spark, tables_dir, "temperature_range_per_location_seeded", "readings",
-        lambda r: P.range_messages(A.temperature_range_per_location(r, seeded=True), "location"))
+    return _published(spark, tables_dir, "temperature_range_per_location_seeded")
 
 
 def alerts_per_station_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running alert count per station."""
-    return _single_stream(
-        spark, tables_dir, "alerts_per_station", "alerts",
-        lambda a: P.count_messages(A.alerts_per_station(a), "station", "n_alerts"))
+    return _published(spark, tables_dir, "alerts_per_station")
 
 
 def alerts_per_type_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running alert count per type."""
-    return _single_stream(
-        spark, tables_dir, "alerts_per_type", "alerts",
-        lambda a: P.count_messages(A.alerts_per_type(a), "type", "n_alerts"))
+    return _published(spark, tables_dir, "alerts_per_type")
 
 
 def avg_temperature_per_station_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running mean temperature per station as Java double text."""
-    return _single_stream(
-        spark, tables_dir, "avg_temperature_per_station", "readings",
-        lambda r: P.mean_messages(A.avg_temperature_per_station(r), "station"))
-
-
-# ------------------------------------------------------------ both topics
+    return _published(spark, tables_dir, "avg_temperature_per_station")
 
 
 def min_temperature_under_red_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lowest temperature near any red alert, keyed ``red``."""
-    return _pair_stream(
-        spark, tables_dir, "min_temperature_under_red_alert",
-        lambda p: P.count_messages(A.min_temperature_per_type(C.red_alerts(p)),
-                                   "type", "min_temperature"),
-        hourly=False)
+    return _published(spark, tables_dir, "min_temperature_under_red_alert")
 
 
 def hourly_max_temperature_per_alerted_location_stream(spark: SparkSession,
                                                        tables_dir: str) -> DataFrame:
     """Hourly highest temperature per reading location near alerts of any type."""
-    def results(pairs: DataFrame) -> DataFrame:
-        hourly = A.hourly_max_temperature_per_location(_hourly_pairs(pairs))
-        return hourly.select(F.col("location").alias("key"), "window_start",
-                             F.col("max_temperature").cast("string").alias("value"))
-    return _pair_stream(spark, tables_dir, "hourly_max_temperature_per_alerted_location",
-                        results, hourly=True)
+    return _published(spark, tables_dir, "hourly_max_temperature_per_alerted_location")
 
 
 def min_temperature_per_red_alert_station_stream(spark: SparkSession,
                                                  tables_dir: str) -> DataFrame:
     """Lowest temperature per station near its red alerts."""
-    return _pair_stream(
-        spark, tables_dir, "min_temperature_per_red_alert_station",
-        lambda p: P.count_messages(A.min_temperature_per_station(C.red_alerts(p)),
-                                   "station", "min_temperature"),
-        hourly=False)
+    return _published(spark, tables_dir, "min_temperature_per_red_alert_station")
 
 
 def hourly_avg_temperature_under_red_alert_stream(spark: SparkSession,
                                                   tables_dir: str) -> DataFrame:
     """Hourly mean over red pairs, keyed ``red``, as Java double text."""
-    def results(pairs: DataFrame) -> DataFrame:
-        hourly = A.hourly_avg_temperature_per_type(_hourly_pairs(C.red_alerts(pairs)))
-        return hourly.select(F.col("type").alias("key"), "window_start",
-                             F.col("avg_temperature").cast("string").alias("value"))
-    return _pair_stream(spark, tables_dir, "hourly_avg_temperature_under_red_alert",
-                        results, hourly=True)
+    return _published(spark, tables_dir, "hourly_avg_temperature_under_red_alert")
 
 
 def stream_reading_alert_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

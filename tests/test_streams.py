@@ -80,3 +80,28 @@ def test_stream_resume_equals_uninterrupted_count(spark, sf0001):
     assert got.columns == ["station", "n_readings"]
     assert canonical(spark_rows(got)) == canonical(
         spark_rows(batch.readings_per_station(spark, sf0001)))
+
+
+def test_deployed_jobs_run_side_by_side(spark, sf0001, tmp_path):
+    import uuid
+    from stationpulse.sources.messages import table_path
+    from stationpulse.streaming.workspace import Workspace
+    ws = Workspace(str(tmp_path / uuid.uuid4().hex))
+    job = streams.ContinuousJob(
+        spark, ws, {"readings": table_path(sf0001, "reading_messages"),
+                    "alerts": table_path(sf0001, "alert_messages")},
+        trigger={"processingTime": "1 second"})
+    queries = streams.deploy(job)
+    try:
+        for query in queries:          # upstream first: each stage drains before the next
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    for name, (_, _, feed) in streams.PUBLISHED.items():
+        got = job.latest(name, feed, hourly=name in streams.HOURLY)
+        query, key, value, hourly = CASES[f"{name}_stream" if f"{name}_stream" in CASES
+                                          else name.replace("_seeded", "") + "_stream"]
+        expected_df = getattr(batch, query)(spark, sf0001)
+        expected = _as_messages(expected_df, key, value(expected_df), hourly)
+        assert canonical(spark_rows(got)) == canonical(spark_rows(expected)), name
