@@ -104,31 +104,43 @@ def read_pairs(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.readStream.schema(PAIR_SCHEMA).parquet(table_path)
 
 
-def changelog_writer(feed_path: str, query: str) -> Callable[[DataFrame, int], None]:
+def changelog_writer(feed_path: str, query: str,
+                     kafka: dict[str, str] | None = None) -> Callable[[DataFrame, int], None]:
     """A foreachBatch function appending a micro-batch of changed results to
     ``<feed_path>/query=<query>/batch_id=<n>``.
 
     A retried micro-batch recomputes the same rows and overwrites its own
-    folder, so every batch is published once.
+    folder, so every batch is published once.  With ``kafka`` (options of
+    Spark's Kafka sink, e.g. ``kafka.bootstrap.servers`` and ``topic``) the
+    same ``key, value`` messages also go to a live topic; a retried batch
+    may repeat them there, as a topic has no overwrite.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         columns = batch.columns
         window = (F.col("window_start") if "window_start" in columns
                   else F.lit(None).cast("timestamp"))
-        (batch.select(F.col("key").cast("string").alias("key"),
-                      window.alias("window_start"),
-                      F.col("value").cast("string").alias("value"))
-         .write.mode("overwrite")
-         .parquet(f"{feed_path}/query={query}/batch_id={batch_id}"))
+        messages = batch.select(F.col("key").cast("string").alias("key"),
+                                window.alias("window_start"),
+                                F.col("value").cast("string").alias("value"))
+        target = f"{feed_path}/query={query}/batch_id={batch_id}"
+        messages.write.mode("overwrite").parquet(target)
+        if kafka:
+            stored = batch.sparkSession.read.schema(messages.schema).parquet(target)
+            writer = stored.select("key", "value").write.format("kafka")
+            for option, value in kafka.items():
+                writer = writer.option(option, value)
+            writer.save()
     return write
 
 
 def start_changelog(results: DataFrame, feed_path: str, query: str, checkpoint: str,
-                    trigger: dict | None = None) -> StreamingQuery:
+                    trigger: dict | None = None,
+                    kafka: dict[str, str] | None = None) -> StreamingQuery:
     """Run a streaming aggregate in update mode and publish every changed
-    ``key, value[, window_start]`` row to the feed."""
+    ``key, value[, window_start]`` row to the feed (and to a topic with
+    ``kafka``)."""
     writer = (results.writeStream.outputMode("update")
-              .foreachBatch(changelog_writer(feed_path, query))
+              .foreachBatch(changelog_writer(feed_path, query, kafka))
               .option("checkpointLocation", checkpoint))
     return _with_trigger(writer, trigger).start()
 
