@@ -179,37 +179,3 @@ def hourly_red_alert_coverage(spark: SparkSession, tables_dir: str) -> DataFrame
     readings = T.readings(spark, tables_dir)
     covered = C.readings_near_alerts(readings, C.red_alerts(T.alerts(spark, tables_dir)))
     return A.hourly_alert_coverage(readings, covered)
-
-
-# ---------------------------------------------------------------- ingest writers
-
-
-def write_ingested_topic(spark: SparkSession, messages_path: str, kind: str,
-                         out_path: str) -> None:
-    """Decode a stored topic and write it as one table partitioned by
-    ``outcome``: ``outcome=valid`` holds the typed rows, the other
-    partitions the rejects with their message text.  Each payload is parsed
-    once and the input is scanned once.  ``kind`` is ``readings`` or
-    ``alerts``."""
-    from stationpulse.schemas import ALERT_COLUMNS, READING_COLUMNS
-    from stationpulse.sources.messages import read_messages
-
-    messages = read_messages(spark, messages_path)
-    if kind == "readings":
-        decoded, columns = ingest.decode_readings(messages), READING_COLUMNS
-    elif kind == "alerts":
-        decoded, columns = ingest.decode_alerts(messages), ALERT_COLUMNS
-    else:
-        raise ValueError(f"unknown message kind {kind!r}")
-    ingest.write_ingested(decoded, columns, out_path)
-
-
-def read_ingested_valid(spark: SparkSession, path: str) -> DataFrame:
-    """The valid rows of an ingested table (partition pruning on outcome)."""
-    return spark.read.parquet(path).where("outcome = 'valid'").drop("key", "value", "outcome")
-
-
-def read_ingested_rejects(spark: SparkSession, path: str) -> DataFrame:
-    """The rejects of an ingested table: ``partition, offset, key, value, reason``."""
-    return (spark.read.parquet(path).where("outcome <> 'valid'")
-            .selectExpr("partition", "offset", "key", "value", "outcome AS reason"))

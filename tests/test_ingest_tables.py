@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from stationpulse.plans import batch, feeds
+from stationpulse.plans import batch, feeds, ingest_tables
 from stationpulse.sinks.files import write_messages
 from stationpulse.sources.messages import table_path
 from tests.compare import canonical, spark_rows
@@ -12,21 +12,21 @@ from tests.compare import canonical, spark_rows
 
 def test_ingested_table_splits_valid_and_rejects(spark, sf001, scratch_dir):
     out = os.path.join(scratch_dir, "ingested_readings")
-    batch.write_ingested_topic(spark, table_path(sf001, "reading_messages"), "readings", out)
-    valid = batch.read_ingested_valid(spark, out)
+    ingest_tables.write_ingested_topic(spark, table_path(sf001, "reading_messages"), "readings", out)
+    valid = ingest_tables.read_ingested_valid(spark, out)
     assert sorted(valid.columns) == sorted(batch.ingest_readings(spark, sf001).columns)
     assert canonical(spark_rows(valid.select(*batch.ingest_readings(spark, sf001).columns))) == \
         canonical(spark_rows(batch.ingest_readings(spark, sf001)))
-    rejects = batch.read_ingested_rejects(spark, out)
+    rejects = ingest_tables.read_ingested_rejects(spark, out)
     assert canonical(spark_rows(rejects)) == canonical(
         spark_rows(batch.reading_payload_rejects(spark, sf001)))
 
 
 def test_alerts_ingested_table(spark, sf0001, scratch_dir):
     out = os.path.join(scratch_dir, "ingested_alerts")
-    batch.write_ingested_topic(spark, table_path(sf0001, "alert_messages"), "alerts", out)
-    assert batch.read_ingested_valid(spark, out).count() == batch.ingest_alerts(spark, sf0001).count()
-    assert batch.read_ingested_rejects(spark, out).count() == \
+    ingest_tables.write_ingested_topic(spark, table_path(sf0001, "alert_messages"), "alerts", out)
+    assert ingest_tables.read_ingested_valid(spark, out).count() == batch.ingest_alerts(spark, sf0001).count()
+    assert ingest_tables.read_ingested_rejects(spark, out).count() == \
         batch.alert_payload_rejects(spark, sf0001).count()
 
 
