@@ -38,17 +38,21 @@ class ContinuousJob:
 
     ``sources`` maps ``readings`` and ``alerts`` to the folder or file each
     topic is streamed from.  ``trigger`` is passed to every query (default
-    ``availableNow``).
+    ``availableNow``).  ``state_partitions`` sizes the state of the join and
+    the aggregates when they first start (default: the session's shuffle
+    partitions); it is kept in their checkpoints afterwards.
     """
 
     def __init__(self, spark: SparkSession, workspace: Workspace,
                  sources: dict[str, str], trigger: dict | None = None,
-                 max_files_per_trigger: int | None = None):
+                 max_files_per_trigger: int | None = None,
+                 state_partitions: int | None = None):
         self.spark = spark
         self.ws = workspace
         self.sources = sources
         self.trigger = trigger
         self.max_files = max_files_per_trigger
+        self.state_partitions = state_partitions
 
     # stage 1
     def ingest(self, kind: str):
@@ -61,24 +65,30 @@ class ContinuousJob:
 
     # stage 2
     def pairs(self):
-        return S.start_pairs(self.valid("readings"), self.valid("alerts"),
-                             self.ws.table("pairs"), self.ws.checkpoint("pairs"), self.trigger)
+        with S.state_partitions(self.spark, self.state_partitions):
+            return S.start_pairs(self.valid("readings"), self.valid("alerts"),
+                                 self.ws.table("pairs"), self.ws.checkpoint("pairs"),
+                                 self.trigger)
 
     def pair_stream(self) -> DataFrame:
         return S.read_pairs(self.spark, self.ws.table("pairs"))
 
     # stage 3
     def publish(self, name: str, results: DataFrame, feed: str = RESULTS_FEED):
-        return S.start_changelog(results, self.ws.feed(feed), name,
-                                 self.ws.checkpoint(name), self.trigger)
+        with S.state_partitions(self.spark, self.state_partitions):
+            return S.start_changelog(results, self.ws.feed(feed), name,
+                                     self.ws.checkpoint(name), self.trigger)
 
     def latest(self, name: str, feed: str = RESULTS_FEED, hourly: bool = False) -> DataFrame:
         return S.latest_messages(self.spark, self.ws.feed(feed), name, hourly)
 
 
 def _job(spark: SparkSession, tables_dir: str, name: str) -> ContinuousJob:
+    # Stored tables are replayed in one pass, so one state partition per
+    # core is enough; a deployment sizes its state for the live topics.
     sources = {kind: table_path(tables_dir, table) for kind, table in TOPIC_TABLES.items()}
-    return ContinuousJob(spark, new_workspace(spark, name), sources)
+    return ContinuousJob(spark, new_workspace(spark, name), sources,
+                         state_partitions=spark.sparkContext.defaultParallelism)
 
 
 def _hourly_pairs(pairs: DataFrame) -> DataFrame:
@@ -310,7 +320,8 @@ def stream_resume(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFr
     a new arrival-ordered slice of the reading topic released before each
     run; ends equal to the batch count over the whole topic."""
     ws = new_workspace(spark, "stream_resume")
-    job = ContinuousJob(spark, ws, {"readings": ws.inbox("readings")})
+    job = ContinuousJob(spark, ws, {"readings": ws.inbox("readings")},
+                        state_partitions=spark.sparkContext.defaultParallelism)
     messages = read_messages(spark, table_path(tables_dir, T.READING_MESSAGES), spread=False)
     result = None
     for piece in replay.arrival_slices(messages, runs):

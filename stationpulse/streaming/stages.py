@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,27 @@ def _with_trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start stateful queries with ``partitions`` state partitions.
+
+    A stateful query fixes its number of state partitions at its first
+    start (from ``spark.sql.shuffle.partitions``) and keeps it in its
+    checkpoint for good; size it for the largest state the job will hold.
+    The session setting is restored once the query has started.
+    """
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_ingest(messages: DataFrame, kind: str, table_path: str, checkpoint: str,
                  trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
     """Decode a message stream into the ingested table at ``table_path``.
