@@ -22,9 +22,9 @@ from stationpulse.operators.correlate import RED
 
 HOUR = "1 hour"
 
-# Starting values the original per-station and per-location range jobs fold
-# from: the minimum starts at 999 (per station) or 9999 (per location) and
-# the maximum at 0, so a range never reports a maximum below 0.
+# Starting values of the seeded range folds: the minimum starts at 999 (per
+# station) or 9999 (per location) and the maximum at 0, so a seeded range
+# never reports a maximum below 0 nor a minimum above its starting value.
 STATION_RANGE_SEED = (999, 0)
 LOCATION_RANGE_SEED = (9999, 0)
 
