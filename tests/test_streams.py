@@ -105,3 +105,16 @@ def test_deployed_jobs_run_side_by_side(spark, sf0001, tmp_path):
         expected_df = getattr(batch, query)(spark, sf0001)
         expected = _as_messages(expected_df, key, value(expected_df), hourly)
         assert canonical(spark_rows(got)) == canonical(spark_rows(expected)), name
+
+
+@pytest.mark.parametrize("job", ["readings_per_location_stream",
+                                 "hourly_avg_temperature_under_red_alert_stream"])
+def test_stream_ends_with_batch_result_on_odd_tables(spark, job):
+    import os
+    from tests.conftest import data_root
+    odd = os.path.join(data_root(), "odd")
+    query, key, value, hourly = CASES[job]
+    got = getattr(streams, job)(spark, odd)
+    expected_df = getattr(batch, query)(spark, odd)
+    expected = _as_messages(expected_df, key, value(expected_df), hourly)
+    assert canonical(spark_rows(got)) == canonical(spark_rows(expected))
