@@ -102,11 +102,15 @@ def temperature_value(element: Column, kind: Column) -> Column:
 
 
 def text_value(element: Column, kind: Column) -> Column:
-    """A text field: strings as they are, other scalars as their JSON text,
-    absent or null as null.  Objects and arrays give null as well; check
+    """A text field: strings as they are, other scalars as their JSON text
+    (integers and booleans as written, numbers with a fraction or exponent
+    as the text of the double they denote, e.g. ``1000.0``), absent or null
+    as null.  Objects and arrays give null as well; check
     them with :func:`is_nested_kind`."""
+    fractional = kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
     return (F.when(element.isNull() | (kind == "VOID"), F.lit(None).cast("string"))
             .when(kind == "STRING", F.try_variant_get(element, "$", "string"))
+            .when(fractional, F.try_variant_get(element, "$", "double").cast("string"))
             .when(~is_nested_kind(kind), F.to_json(element)))
 
 
