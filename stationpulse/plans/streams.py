@@ -183,12 +183,18 @@ def deploy(job: ContinuousJob, names: list[str] | None = None) -> list:
     return queries
 
 
+def _ingest_both(job: ContinuousJob) -> None:
+    # The two topics are ingested by independent queries; run them together.
+    queries = [job.ingest("readings"), job.ingest("alerts")]
+    for query in queries:
+        S.run_to_end(query)
+
+
 def _published(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     source, _, feed = PUBLISHED[name]
     job = _job(spark, tables_dir, name)
     if source == "pairs":
-        S.run_to_end(job.ingest("readings"))
-        S.run_to_end(job.ingest("alerts"))
+        _ingest_both(job)
         S.run_to_end(job.pairs())
     else:
         S.run_to_end(job.ingest(source))
@@ -257,8 +263,7 @@ def hourly_avg_temperature_under_red_alert_stream(spark: SparkSession,
 def stream_reading_alert_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pairs table a continuous join appends to."""
     job = _job(spark, tables_dir, "stream_reading_alert_pairs")
-    S.run_to_end(job.ingest("readings"))
-    S.run_to_end(job.ingest("alerts"))
+    _ingest_both(job)
     S.run_to_end(job.pairs())
     return spark.read.schema(S.PAIR_SCHEMA).parquet(job.ws.table("pairs"))
 
