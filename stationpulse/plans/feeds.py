@@ -173,3 +173,13 @@ def late_rows_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages and late messages (over 24 h behind) per topic."""
     return lateness.late_rows_per_topic(T.reading_messages(spark, tables_dir),
                                         T.alert_messages(spark, tables_dir))
+
+
+def results_feed_from_ingested(spark: SparkSession, readings_table: str,
+                               alerts_table: str) -> DataFrame:
+    """The results feed over topics already decoded into ingested tables
+    (see :mod:`stationpulse.plans.ingest_tables`): no JSON is parsed, and
+    partition pruning reads only the ``outcome=valid`` rows."""
+    from stationpulse.plans.ingest_tables import read_ingested_valid
+    return results_feed_from(read_ingested_valid(spark, readings_table),
+                             read_ingested_valid(spark, alerts_table))

@@ -35,3 +35,14 @@ def test_messages_written_to_files(spark, sf0001, scratch_dir):
     pairs = feeds.publish_pairs(spark, sf0001)
     write_messages(pairs, out)
     assert canonical(spark_rows(spark.read.parquet(out))) == canonical(spark_rows(pairs))
+
+
+def test_feed_from_ingested_tables_equals_feed(spark, sf0001, scratch_dir):
+    readings = os.path.join(scratch_dir, "feed_readings")
+    alerts = os.path.join(scratch_dir, "feed_alerts")
+    ingest_tables.write_ingested_topic(spark, table_path(sf0001, "reading_messages"), "readings",
+                                       readings)
+    ingest_tables.write_ingested_topic(spark, table_path(sf0001, "alert_messages"), "alerts",
+                                       alerts)
+    got = feeds.results_feed_from_ingested(spark, readings, alerts)
+    assert canonical(spark_rows(got)) == canonical(spark_rows(feeds.results_feed(spark, sf0001)))
