@@ -312,10 +312,7 @@ def resume_count(spark: SparkSession, job: ContinuousJob) -> DataFrame:
     update the counts, stop.  Calling it again continues from the
     checkpoints, counting only what arrived since."""
     S.run_to_end(job.ingest("readings"))
-    S.run_to_end(job.publish(
-        "readings_per_station",
-        P.count_messages(A.readings_per_station(job.valid("readings")), "station", "n_readings"),
-        READING_COUNT_FEED))
+    S.run_to_end(start_published(job, "readings_per_station"))
     return (job.latest("readings_per_station", READING_COUNT_FEED)
             .select(F.col("key").alias("station"), F.col("value").cast("bigint").alias("n_readings")))
 
