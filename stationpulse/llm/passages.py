@@ -17,7 +17,7 @@ import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from stationpulse.llm.storage import new_folder
+from stationpulse.llm.storage import new_folder, saved_table
 
 #: Words of an anchor.
 ANCHOR_WORDS = 6
@@ -120,7 +120,8 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     found = spark.read.parquet(f"{folder}/all")
     shared = (found.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("segment") == F.max("segment")).alias("alike"))
               .filter("n > 1").select("anchor", "alike"))
-    found.join(shared, "anchor").write.parquet(f"{folder}/shared")
+    # Saved tables on both sides let Spark divide an anchor with many rows.
+    found.join(saved_table(shared, "anchors"), "anchor").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
 
     # Of segments that differ, each kind is extended once; the kinds that
@@ -132,7 +133,8 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     copied = shared.filter("NOT alike").join(kinds.filter("n > 1").select("anchor", "segment"), ["anchor", "segment"])
     _windows(docs, kinds.filter("doc_id IS NOT NULL"), window).write.parquet(f"{folder}/windows")
     windows = spark.read.parquet(f"{folder}/windows")
-    matched = windows.join(windows.groupBy("hash").count().filter("count > 1"), "hash")
+    twice = saved_table(windows.groupBy("hash").count().filter("count > 1").select("hash"), "windows")
+    matched = windows.join(twice, "hash")
     return (shared.filter("alike").select("doc_id", "first", "number")
             .unionAll(copied.select("doc_id", "first", "number"))
             .unionAll(matched.select("doc_id", "start", F.lit(1))))
