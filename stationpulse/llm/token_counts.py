@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 
 from stationpulse.llm.text import pieces
-from stationpulse.llm.token_ids import share_definition
+from stationpulse.llm.token_ids import BYTE_LETTERS, share_definition
 
 #: Distinct pieces of text whose counts a Python worker remembers.
 REMEMBERED = 1_000_000
@@ -35,12 +35,18 @@ BLOCK = 256
 _SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 
-def _byte_letters() -> dict[int, str]:
-    """The letter that stands for each byte in a byte-level vocabulary:
-    printable bytes stand for themselves, others for letters from U+0100."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in plain]
-    return {b: chr(b) for b in plain} | {b: chr(256 + n) for n, b in enumerate(rest)}
+class _Counts(dict):
+    """Remembers the counts of the first pieces that it is asked for."""
+
+    def __init__(self, count) -> None:
+        super().__init__()
+        self.count = count
+
+    def __missing__(self, piece: str) -> int:
+        found = self.count(piece)
+        if len(self) < REMEMBERED:
+            self[piece] = found
+        return found
 
 
 class TokenTransducer:
@@ -54,13 +60,13 @@ class TokenTransducer:
                 or settings["normalizer"] or settings["pre_tokenizer"]["add_prefix_space"]:
             raise ValueError("a byte-level BPE vocabulary without normalizer or prefix space is needed")
         self.model = Tokenizer.from_str(definition).model
-        self.letters = _byte_letters()
+        self.letters = BYTE_LETTERS
         added = [t["content"] for t in settings["added_tokens"]]
         self.added = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True)))) if added else None
         as_byte = {letter: b for b, letter in self.letters.items()}
         self.tokens = {bytes(as_byte[c] for c in t): n for t, n in settings["model"]["vocab"].items() if t not in added}
         self.beginnings = {t[:n] for t in self.tokens for n in range(len(t))}
-        self.counts: dict[str, int] = {}
+        self.counts = _Counts(self._piece)
         self._start()
 
     def _start(self) -> None:
@@ -127,15 +133,7 @@ class TokenTransducer:
 
     def count(self, text: str | None) -> int:
         """Tokens of a whole text; 0 for null."""
-        total, known = 0, self.counts
-        for part in pieces(text or ""):
-            new = {p: self._piece(p) for p in set(part).difference(known)}
-            if len(known) < REMEMBERED:
-                known.update(new)
-                total += sum(map(known.__getitem__, part))
-            else:
-                total += sum([known[p] if p in known else new[p] for p in part])
-        return total
+        return sum(sum(map(self.counts.__getitem__, part)) for part in pieces(text or ""))
 
 
 _transducers: dict[int, TokenTransducer] = {}
