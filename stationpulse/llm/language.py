@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from stationpulse.llm.storage import saved
 from stationpulse.llm.text import pieces
 
 UNKNOWN = "und"
@@ -132,7 +133,7 @@ def spaced(word: str) -> list[bytes]:
     return [text[at:at + PART] for at in range(0, len(text), PART)]
 
 
-def train(examples: list[tuple[str, str]], size: int = 16, rounds: int = 1200, batch: int = 256, seed: int = 1) -> Network:
+def train(examples: list[tuple[str, str]], size: int = 8, rounds: int = 1200, batch: int = 256, seed: int = 1) -> Network:
     """Fit a network to (word, language) pairs by backpropagation through
     time, with as many words of each language in a batch."""
     random = np.random.default_rng(seed)
@@ -176,7 +177,7 @@ class Identifier:
         """The most probable language of a whole text and its probability."""
         total = np.zeros(self.labels.shape[1])
         for part in pieces(text or ""):
-            words = [w for p in [" ".join(part)] for w in _WORD.findall(p)]
+            words = _WORD.findall("".join(part))
             new = list(set(words).difference(self.known))
             if new:
                 labels = self._words(new)
@@ -201,7 +202,7 @@ class Identifier:
 
 def labelled_words(docs: DataFrame, learn: Column, documents: int, words: int = 60) -> list[tuple[str, str]]:
     """Words with the language of their document, from so many documents at
-    most, in an order that is random but always the same."""
+    most, always the same ones."""
     def choose(batches):
         for batch in batches:
             rows = [(w, lang.as_py()) for text, lang in zip(batch.column("text"), batch.column("lang"))
@@ -209,9 +210,11 @@ def labelled_words(docs: DataFrame, learn: Column, documents: int, words: int =
             columns = zip(*rows) if rows else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], names=["word", "lang"])
 
-    sample = (docs.filter(learn & F.col("text").isNotNull() & F.col("lang").isNotNull())
-              .orderBy(F.xxhash64("doc_id"), "doc_id").select("text", "lang").limit(documents))
-    return [tuple(r) for r in sample.mapInArrow(choose, "word string, lang string").collect()]
+    usable = docs.filter(learn & F.col("text").isNotNull() & F.col("lang").isNotNull())
+    chosen = saved(usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents))
+    # At most `documents` ids; the texts stay where they are read.
+    sample = usable.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id", "left_semi").select("text", "lang")
+    return sorted(tuple(r) for r in sample.mapInArrow(choose, "word string, lang string").collect())
 
 
 def identify_languages(docs: DataFrame, learn: Column, documents: int = 2000) -> DataFrame:
