@@ -9,6 +9,7 @@ read by itself, a worker labels a word once and remembers the result.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,7 +21,9 @@ from stationpulse.llm.text import pieces
 
 UNKNOWN = "und"
 #: Distinct words whose labels a Python worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
+#: Words after which new ones are labelled together.
+TOGETHER = 50_000
 #: Bytes read at once; longer words are read in parts.
 PART = 24
 
@@ -173,31 +176,42 @@ class Identifier:
             np.add.at(found, np.array(owners), np.column_stack([logs.sum(1), lengths]))
         return found
 
-    def identify(self, text: str | None) -> tuple[str, float]:
-        """The most probable language of a whole text and its probability."""
-        total = np.zeros(self.labels.shape[1])
-        for part in pieces(text or ""):
-            words = _WORD.findall("".join(part))
-            new = list(set(words).difference(self.known))
-            if new:
-                labels = self._words(new)
-                room = REMEMBERED - len(self.known)
-                for n, word in enumerate(new[:room]):
-                    self.labels[len(self.known)] = labels[n]
-                    self.known[word] = len(self.known)
-                if room < len(new):
-                    rest = {word: n for n, word in enumerate(new[room:], room)} if room > 0 else {w: n for n, w in enumerate(new)}
-                    total += labels[[rest[w] for w in words if w in rest]].sum(0)
-                    words = [w for w in words if w in self.known]
-            if words:
-                total += self.labels[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))].sum(0)
-        if not total[-1]:
-            return UNKNOWN, 0.0
-        # The mean label says which language; more bytes make it more certain.
-        logs = total[:-1] / total[-1] * min(total[-1], 20)
-        shares = np.exp(logs - logs.max())
-        best = int(shares.argmax())
-        return self.net.languages[best], float(shares[best] / shares.sum())
+    def _add(self, group: list[tuple[int, list[str]]], totals: list[np.ndarray]) -> None:
+        """Add the labels of words to the totals of their texts."""
+        words = set().union(*(w for _, w in group))
+        if len(self.known) + len(words) > REMEMBERED:
+            self.known.clear()
+        new = list(words.difference(self.known))
+        first = len(self.known)
+        if first + len(new) > len(self.labels):
+            self.labels = np.concatenate([self.labels, np.zeros((len(new), self.labels.shape[1]), np.float32)])
+        self.labels[first:first + len(new)] = self._words(new)
+        self.known.update(zip(new, range(first, first + len(new))))
+        for text, found in group:
+            totals[text] += self.labels[np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))].sum(0)
+
+    def identify(self, texts: Iterable[str | None]) -> Iterator[tuple[str, float]]:
+        """The most probable language of each whole text and its probability."""
+        totals: list[np.ndarray] = []
+        group, size = [], 0
+        for number, text in enumerate(texts):
+            totals.append(np.zeros(self.labels.shape[1]))
+            for part in pieces(text or ""):
+                group.append((number, _WORD.findall("".join(part))))
+                size += len(group[-1][1])
+                if size > TOGETHER:
+                    self._add(group, totals)
+                    group, size = [], 0
+        self._add(group, totals)
+        for total in totals:
+            if not total[-1]:
+                yield UNKNOWN, 0.0
+                continue
+            # The mean label says which language; more bytes make it more certain.
+            logs = total[:-1] / total[-1] * min(total[-1], 20)
+            shares = np.exp(logs - logs.max())
+            best = int(shares.argmax())
+            yield self.net.languages[best], float(shares[best] / shares.sum())
 
 
 def labelled_words(docs: DataFrame, learn: Column, documents: int, words: int = 60) -> list[tuple[str, str]]:
@@ -232,9 +246,9 @@ def identify_languages(docs: DataFrame, learn: Column, documents: int = 2000) ->
 
     def predict(batches):
         net = shared.value
-        identify = Identifier(net).identify if net else lambda text: (UNKNOWN, 0.0)
+        identify = Identifier(net).identify if net else lambda texts: ((UNKNOWN, 0.0) for _ in texts)
         for batch in batches:
-            languages, scores = zip(*(identify(t.as_py()) for t in batch.column("text"))) if len(batch) else ((), ())
+            languages, scores = zip(*identify(t.as_py() for t in batch.column("text"))) if len(batch) else ((), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
                 names=["doc_id", "lang_pred", "score"])

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from stationpulse.llm.text import pieces
 
 #: Distinct pieces of text whose ids a Python worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 
 # A word of Latin letters between optional white space and punctuation.
 _PLAIN = re.compile("([ \n]?)([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@\\[-`{-~]*)")
