@@ -37,7 +37,7 @@ READING_FIELDS = ("temperature", "location")
 ALERT_FIELDS = ("type", "location")
 
 # A string temperature must be an optionally signed run of decimal digits.
-_DECIMAL_INTEGER = r"^[+-]?[0-9]+$"
+_DECIMAL_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def utf8_text(binary: Column) -> Column:
@@ -49,11 +49,18 @@ def utf8_text(binary: Column) -> Column:
 def parse_object(value: Column) -> Column:
     """Parse a payload into a map of field name to VARIANT.
 
-    Null unless the bytes are valid UTF-8 text forming a JSON object.
+    Null unless the bytes are valid UTF-8 text forming a JSON object and
+    nothing else.  The parser stops after the first value, so the text is
+    parsed as the first of two elements, the second being its hash: text
+    that goes on after its value can't be followed by that hash.
     """
     text = value.cast("string")
-    parsed = F.try_parse_json(F.when(F.is_valid_utf8(text), text))
-    return F.try_variant_get(parsed, "$", "map<string,variant>")
+    mark = F.xxhash64(text)
+    both = F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]"))
+    parsed = F.try_parse_json(F.when(F.is_valid_utf8(text), both))
+    whole = F.transform(F.array(parsed), lambda p: F.when(
+        F.try_variant_get(p, "$[1]", "bigint") == mark, F.try_variant_get(p, "$[0]", "map<string,variant>")))
+    return F.element_at(whole, 1)
 
 
 def only_fields(fields: Column, allowed: tuple[str, ...]) -> Column:
@@ -103,11 +110,11 @@ def temperature_value(element: Column, kind: Column) -> Column:
 
 def text_value(element: Column, kind: Column) -> Column:
     """A text field: strings as they are, other scalars as their JSON text
-    (integers and booleans as written, numbers with a fraction or exponent
-    as the text of the double they denote, e.g. ``1000.0``), absent or null
-    as null.  Objects and arrays give null as well; check
+    (booleans and decimal numbers of up to 38 digits as written, others
+    as the text of the double they denote, e.g. ``1000.0`` for ``1e3``),
+    absent or null as null.  Objects and arrays give null as well; check
     them with :func:`is_nested_kind`."""
-    fractional = kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
+    fractional = kind.isin("DOUBLE", "FLOAT")
     return (F.when(element.isNull() | (kind == "VOID"), F.lit(None).cast("string"))
             .when(kind == "STRING", F.try_variant_get(element, "$", "string"))
             .when(fractional, F.try_variant_get(element, "$", "double").cast("string"))

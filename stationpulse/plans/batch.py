@@ -12,18 +12,23 @@ from stationpulse.operators import aggregates as A
 from stationpulse.operators import correlate as C
 from stationpulse.operators import ingest
 from stationpulse.plans import tables as T
+from stationpulse.plans.ingest_tables import ingested_valid
 
 # ---------------------------------------------------------------- ingest
 
 
 def ingest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid readings: ``station, ts, temperature, location, partition, offset``."""
-    return T.readings(spark, tables_dir)
+    """Write the reading topic as a typed table with its rejects set apart,
+    and return the valid readings: ``station, ts, temperature, location,
+    partition, offset``."""
+    return ingested_valid(spark, tables_dir, "readings")
 
 
 def ingest_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid alerts: ``station, ts, type, location, partition, offset``."""
-    return T.alerts(spark, tables_dir)
+    """Write the alert topic as a typed table with its rejects set apart, and
+    return the valid alerts: ``station, ts, type, location, partition,
+    offset``."""
+    return ingested_valid(spark, tables_dir, "alerts")
 
 
 def reading_payload_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

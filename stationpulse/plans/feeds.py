@@ -21,6 +21,9 @@ from stationpulse.operators import correlate as C
 from stationpulse.operators import lateness
 from stationpulse.operators import publish as P
 from stationpulse.plans import tables as T
+from stationpulse.plans.ingest_tables import ingested_valid, read_ingested_valid
+from stationpulse.sinks.files import append_text, write_feed, write_messages
+from stationpulse.streaming.workspace import new_workspace
 
 FEED_COLUMNS = ["query", "key", "window_start", "value"]
 
@@ -134,39 +137,57 @@ def results_feed_from(readings: DataFrame, alerts: DataFrame) -> DataFrame:
 
 
 def results_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten results rendered as key/value text in one feed tagged by query."""
-    return results_feed_from(T.readings(spark, tables_dir), T.alerts(spark, tables_dir))
+    """Write ten results, rendered as key/value text, as one feed table
+    partitioned by query, and return it.  Each topic is decoded once."""
+    feed = results_feed_from(ingested_valid(spark, tables_dir, "readings"), ingested_valid(spark, tables_dir, "alerts"))
+    path = new_workspace(spark, "results_feed").feed()
+    write_feed(feed, path)
+    return spark.read.schema(feed.schema).parquet(path).select(*feed.columns)
+
+
+def _published(messages: DataFrame, job: str) -> DataFrame:
+    """Write messages to new files and return what was written."""
+    path = new_workspace(messages.sparkSession, job).table("messages")
+    write_messages(messages, path)
+    return messages.sparkSession.read.schema(messages.schema).parquet(path)
+
+
+def _logged(lines: DataFrame, job: str, echo: bool = False) -> DataFrame:
+    """Append lines to new text files and return them."""
+    append_text(lines, new_workspace(lines.sparkSession, job).table("text"), echo)
+    return lines
 
 
 def result_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The results feed as archive lines ``<key> => <value>``."""
-    return P.archive_lines(results_feed(spark, tables_dir))
+    """Archive the results feed as text lines ``<key> => <value>``, which also
+    go to the job log."""
+    return _logged(P.archive_lines(results_feed(spark, tables_dir)), "result_archive", echo=True)
 
 
 def publish_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid readings as keyed JSON messages."""
-    return P.reading_messages_out(T.readings(spark, tables_dir))
+    """Publish valid readings as keyed JSON messages."""
+    return _published(P.reading_messages_out(T.readings(spark, tables_dir)), "publish_readings")
 
 
 def publish_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid alerts as keyed JSON messages."""
-    return P.alert_messages_out(T.alerts(spark, tables_dir))
+    """Publish valid alerts as keyed JSON messages."""
+    return _published(P.alert_messages_out(T.alerts(spark, tables_dir)), "publish_alerts")
 
 
 def publish_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reading/alert pairs as keyed JSON messages with the pair time."""
-    return P.pair_messages_out(
-        C.reading_alert_pairs(T.readings(spark, tables_dir), T.alerts(spark, tables_dir)))
+    """Publish reading/alert pairs as keyed JSON messages with the pair time."""
+    return _published(P.pair_messages_out(
+        C.reading_alert_pairs(T.readings(spark, tables_dir), T.alerts(spark, tables_dir))), "publish_pairs")
 
 
 def audit_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One audit line per valid reading."""
-    return P.reading_audit_lines(T.readings(spark, tables_dir))
+    """Log one audit line per valid reading to text files."""
+    return _logged(P.reading_audit_lines(ingested_valid(spark, tables_dir, "readings")), "audit_readings")
 
 
 def audit_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One audit line per valid alert."""
-    return P.alert_audit_lines(T.alerts(spark, tables_dir))
+    """Log one audit line per valid alert to text files."""
+    return _logged(P.alert_audit_lines(ingested_valid(spark, tables_dir, "alerts")), "audit_alerts")
 
 
 def late_rows_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,6 +201,5 @@ def results_feed_from_ingested(spark: SparkSession, readings_table: str,
     """The results feed over topics already decoded into ingested tables
     (see :mod:`stationpulse.plans.ingest_tables`): no JSON is parsed, and
     partition pruning reads only the ``outcome=valid`` rows."""
-    from stationpulse.plans.ingest_tables import read_ingested_valid
-    return results_feed_from(read_ingested_valid(spark, readings_table),
-                             read_ingested_valid(spark, alerts_table))
+    return results_feed_from(read_ingested_valid(spark, readings_table, "readings"),
+                             read_ingested_valid(spark, alerts_table, "alerts"))

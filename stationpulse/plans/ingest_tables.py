@@ -11,7 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationpulse.operators import ingest
 from stationpulse.schemas import ALERT_COLUMNS, READING_COLUMNS
-from stationpulse.sources.messages import read_messages
+from stationpulse.sources.messages import read_messages, table_path
+from stationpulse.streaming.stages import INGESTED_ALERT_SCHEMA, INGESTED_READING_SCHEMA
+from stationpulse.streaming.workspace import new_workspace
+
+TOPICS = {"readings": "reading_messages", "alerts": "alert_messages"}
+SCHEMAS = {"readings": (INGESTED_READING_SCHEMA, READING_COLUMNS), "alerts": (INGESTED_ALERT_SCHEMA, ALERT_COLUMNS)}
 
 
 def write_ingested_topic(spark: SparkSession, messages_path: str, kind: str,
@@ -31,9 +36,18 @@ def write_ingested_topic(spark: SparkSession, messages_path: str, kind: str,
     ingest.write_ingested(decoded, columns, out_path)
 
 
-def read_ingested_valid(spark: SparkSession, path: str) -> DataFrame:
+def ingested_valid(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
+    """Ingest a stored topic into a new table below the session's shared
+    folder and return the valid rows of that table."""
+    table = new_workspace(spark, "ingest").table(kind)
+    write_ingested_topic(spark, table_path(tables_dir, TOPICS[kind]), kind, table)
+    return read_ingested_valid(spark, table, kind)
+
+
+def read_ingested_valid(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """The valid rows of an ingested table (partition pruning on outcome)."""
-    return spark.read.parquet(path).where("outcome = 'valid'").drop("key", "value", "outcome")
+    schema, columns = SCHEMAS[kind]
+    return spark.read.schema(schema).parquet(path).where("outcome = 'valid'").select(*columns)
 
 
 def read_ingested_rejects(spark: SparkSession, path: str) -> DataFrame:

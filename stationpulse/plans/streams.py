@@ -37,17 +37,20 @@ class ContinuousJob:
     """The stages of the continuous jobs over one workspace.
 
     ``sources`` maps ``readings`` and ``alerts`` to the folder or file each
-    topic is streamed from.  ``trigger`` is passed to every query (default
+    topic is streamed from, or to a streaming DataFrame of messages such as a
+    live topic.  ``kafka`` has the options of a live topic to which changed
+    results go besides the feed.  ``trigger`` is passed to every query (default
     ``availableNow``).  ``state_partitions`` sizes the state of the join and
     the aggregates when they first start (default: the session's shuffle
     partitions); it is kept in their checkpoints afterwards.
     """
 
     def __init__(self, spark: SparkSession, workspace: Workspace,
-                 sources: dict[str, str], trigger: dict | None = None,
+                 sources: dict[str, str | DataFrame], trigger: dict | None = None,
                  max_files_per_trigger: int | None = None,
-                 state_partitions: int | None = None):
+                 state_partitions: int | None = None, kafka: dict[str, str] | None = None):
         self.spark = spark
+        self.kafka = kafka
         self.ws = workspace
         self.sources = sources
         self.trigger = trigger
@@ -56,7 +59,8 @@ class ContinuousJob:
 
     # stage 1
     def ingest(self, kind: str):
-        messages = stream_messages(self.spark, self.sources[kind], self.max_files)
+        source = self.sources[kind]
+        messages = stream_messages(self.spark, source, self.max_files) if isinstance(source, str) else source
         return S.start_ingest(messages, kind, self.ws.table(kind),
                               self.ws.checkpoint(f"ingest_{kind}"), self.trigger)
 
@@ -77,7 +81,7 @@ class ContinuousJob:
     def publish(self, name: str, results: DataFrame, feed: str = RESULTS_FEED):
         with S.state_partitions(self.spark, self.state_partitions):
             return S.start_changelog(results, self.ws.feed(feed), name,
-                                     self.ws.checkpoint(name), self.trigger)
+                                     self.ws.checkpoint(name), self.trigger, self.kafka)
 
     def latest(self, name: str, feed: str = RESULTS_FEED, hourly: bool = False) -> DataFrame:
         return S.latest_messages(self.spark, self.ws.feed(feed), name, hourly)
@@ -283,13 +287,13 @@ def hourly_count_with_grace(job: ContinuousJob, name: str = "hourly_readings",
     return job.publish(name, counts, feed="late_data")
 
 
-def dropped_rows(query) -> int:
-    """Rows a query's stateful operators dropped as later than the watermark."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else []:
-            total += int(op.get("numRowsDroppedByWatermark", 0))
-    return total
+def dropped_readings(job: ContinuousJob, name: str = "hourly_readings") -> int:
+    """Valid readings ingested so far that no hour has counted, which are
+    those that came later than the grace allows."""
+    valid = (job.spark.read.schema(S.INGESTED_READING_SCHEMA).parquet(job.ws.table("readings"))
+             .where("outcome = 'valid'").count())
+    counted = job.latest(name, feed="late_data", hourly=True).agg(F.sum(F.col("value").cast("bigint"))).first()[0]
+    return valid - (counted or 0)
 
 
 def stream_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,9 +301,8 @@ def stream_late_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     dropped as late is logged and stored beside the feed."""
     job = _job(spark, tables_dir, "stream_late_data")
     S.run_to_end(job.ingest("readings"))
-    query = hourly_count_with_grace(job)
-    S.run_to_end(query)
-    dropped = dropped_rows(query)
+    S.run_to_end(hourly_count_with_grace(job))
+    dropped = dropped_readings(job)
     LOG.info("readings dropped as late: %d", dropped)
     spark.createDataFrame([(dropped,)], "dropped_late bigint").write.mode("overwrite").json(
         job.ws.feed("late_data_metrics"))
@@ -324,7 +327,7 @@ def stream_resume(spark: SparkSession, tables_dir: str, runs: int = 3) -> DataFr
     ws = new_workspace(spark, "stream_resume")
     job = ContinuousJob(spark, ws, {"readings": ws.inbox("readings")},
                         state_partitions=spark.sparkContext.defaultParallelism)
-    messages = read_messages(spark, table_path(tables_dir, T.READING_MESSAGES), spread=False)
+    messages = read_messages(spark, table_path(tables_dir, T.READING_MESSAGES))
     result = None
     for piece in replay.arrival_slices(messages, runs):
         replay.release(piece, ws.inbox("readings"))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job of the library is tuned for.  Adaptive execution
@@ -47,13 +50,17 @@ def shared_dir(spark: SparkSession) -> str:
     It comes from ``spark.checkpoint.dir`` (or a checkpoint directory set on
     the SparkContext).  Streaming checkpoints and intermediate tables of the
     library live below it, so that every executor and a restarted driver see
-    them.
+    them.  Only a session on one machine may leave it unset; it then gets a
+    temporary folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
+    if not configured and re.match(r"local(\[|$)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stationpulse-"))
+        configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for "

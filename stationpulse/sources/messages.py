@@ -29,24 +29,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(table_path(tables_dir, name))
 
 
-def read_messages(spark: SparkSession, path: str, spread: bool = True) -> DataFrame:
+def read_messages(spark: SparkSession, path: str, spread: int | None = None) -> DataFrame:
     """Batch read of a captured topic with the message schema.
 
     The explicit schema skips inference; column pruning and filters on
     ``partition``/``offset``/``timestamp`` reach the Parquet scan.
 
-    With ``spread``, a table stored in fewer files than the cluster has
-    cores is dealt round-robin over all cores before decoding: a small
-    single-file table is one Parquet row group, which one task would
-    otherwise decode alone.  A large table comes in many files, already
-    scans in parallel and is left as it is, so no shuffle is added at scale.
+    The table is read as stored.  ``spread`` deals the messages by id over so
+    many partitions first, at the price of a shuffle: it helps where a table
+    is one large row group, which a single task would decode alone.
     """
     messages = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if len(messages.inputFiles()) < cores:
-            messages = messages.repartition(cores, "partition", "offset")
-    return messages
+    return messages.repartition(spread, "partition", "offset") if spread else messages
 
 
 def stream_messages(spark: SparkSession, path: str,
@@ -55,40 +49,37 @@ def stream_messages(spark: SparkSession, path: str,
 
     ``path`` is a folder of Parquet files or a single Parquet file; new
     files dropped into the folder become new micro-batches.  A single file
-    is streamed by watching its folder with a file-name filter; like a
-    small batch input, it is then hash-spread by message id over all cores
-    before decoding, since one file of one row group would otherwise be
-    decoded by one task.  Folders, which deliver many files per
-    micro-batch, are read as they are.
+    is streamed by watching its folder with a file-name filter.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not _is_dir(path):
+    if path.endswith(".parquet") and _is_file(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
-        messages = reader.option("pathGlobFilter", name).load(folder)
-        return messages.repartition(spark.sparkContext.defaultParallelism, "partition", "offset")
+        return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)
 
 
 def stream_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
-                       starting_offsets: str = "earliest") -> DataFrame:
+                       starting_offsets: str = "earliest", fail_on_data_loss: bool = True) -> DataFrame:
     """Streaming read of a live topic through Spark's Kafka source.
 
     Needs the ``spark-sql-kafka`` package on the classpath.  The source
-    returns the same columns as a captured message table.
+    returns the same columns as a captured message table.  The query stops if
+    the topic has lost messages that it has not read yet, unless
+    ``fail_on_data_loss`` is false.
     """
     return (spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", bootstrap_servers)
             .option("subscribe", topic)
             .option("startingOffsets", starting_offsets)
-            .option("failOnDataLoss", "false")
+            .option("failOnDataLoss", str(fail_on_data_loss).lower())
             .load()
             .select(*MESSAGE_SCHEMA.fieldNames()))
 
 
-def _is_dir(path: str) -> bool:
-    if "://" in path and not path.startswith("file:"):
-        # Remote stores: a name ending in .parquet is taken as a folder.
-        return True
-    return os.path.isdir(path.replace("file:", "", 1))
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the session's file system for ``path`` has a file there."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.exists(location) and system.getFileStatus(location).isFile()

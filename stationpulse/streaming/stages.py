@@ -168,8 +168,13 @@ def start_changelog(results: DataFrame, feed_path: str, query: str, checkpoint:
 
 
 def feed_messages(spark: SparkSession, feed_path: str, query: str) -> DataFrame:
-    """Every message one query published: ``key, window_start, value, batch_id``."""
-    return spark.read.schema(FEED_SCHEMA).parquet(f"{feed_path}/query={query}")
+    """Every message one query published: ``key, window_start, value, batch_id``;
+    none if it has published nothing yet."""
+    path = f"{feed_path}/query={query}"
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location):
+        return spark.createDataFrame([], FEED_SCHEMA)
+    return spark.read.schema(FEED_SCHEMA).parquet(path)
 
 
 def latest_messages(spark: SparkSession, feed_path: str, query: str,
@@ -201,11 +206,6 @@ def start_text_log(lines: DataFrame, path: str, checkpoint: str,
     return _with_trigger(writer, trigger).start(path)
 
 
-def _echo(rows) -> None:
-    for row in rows:
-        print(row[0], flush=True)
-
-
 def start_archive(spark: SparkSession, feed_path: str, archive_path: str, checkpoint: str,
                   trigger: dict | None = None, echo: bool = True) -> StreamingQuery:
     """Follow a results feed and append each new message to text files as
@@ -217,15 +217,13 @@ def start_archive(spark: SparkSession, feed_path: str, archive_path: str, checkp
     with new file names, so archiving is at-least-once.
     """
     from stationpulse.operators.publish import archive_lines
+    from stationpulse.sinks.files import append_text
 
     schema = T.StructType(FEED_SCHEMA.fields + [T.StructField("query", T.StringType())])
     feed = spark.readStream.schema(schema).parquet(feed_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = archive_lines(batch)
-        lines.write.mode("append").text(archive_path)
-        if echo:
-            lines.foreachPartition(_echo)
+        append_text(archive_lines(batch), archive_path, echo)
 
     writer = feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _with_trigger(writer, trigger).start()

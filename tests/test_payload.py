@@ -46,6 +46,12 @@ READING_CASES = [
     ('5', ("not_json", None, None)),
     ('', ("not_json", None, None)),
     (None, ("not_json", None, None)),
+    ('{"temperature":5}xyz', ("not_json", None, None)),
+    ('{"temperature":5}{"temperature":6}', ("not_json", None, None)),
+    ('{"temperature":5} ]', ("not_json", None, None)),
+    ('{"temperature":5},1', ("not_json", None, None)),
+    ('{"temperature":"12\\n"}', ("bad_temperature", None, None)),
+    ('{"location":12345678901234567890}', ("valid", 0, "12345678901234567890")),
 ]
 
 # Made-up alert payloads and the expected (outcome, type, location).

@@ -54,15 +54,32 @@ def test_hour_stays_open_for_grace_then_drops(spark, tmp_path):
     for ts in steps:
         topics.readings(("7", ts, 1, "Beja"))
         S.run_to_end(job.ingest("readings"))
-        query = streams.hourly_count_with_grace(job)
-        S.run_to_end(query)
-        dropped.append(streams.dropped_rows(query))
+        S.run_to_end(streams.hourly_count_with_grace(job))
+        dropped.append(streams.dropped_readings(job))
     latest = {r.window_start.astimezone(dt.timezone.utc): int(r.value) for r in
               job.latest("hourly_readings", feed="late_data", hourly=True).collect()}
     assert latest == {at(1, 10, 0): 2, at(2, 10, 0): 1, at(2, 11, 0): 1}
     assert dropped == [0, 0, 0, 0, 1]
 
 
+def test_ten_late_readings_of_one_hour_are_ten(spark, tmp_path):
+    job, topics = _job(spark, tmp_path)
+    for rows in ([("7", at(3, 10, 0), 1, "Beja")], [("7", at(3, 10, 1), 1, "Beja")],
+                 [(str(n), at(1, 10, n), 1, "Beja") for n in range(10)]):
+        topics.readings(*rows)
+        S.run_to_end(job.ingest("readings"))
+        S.run_to_end(streams.hourly_count_with_grace(job))
+    assert streams.dropped_readings(job) == 10
+
+
+def test_job_takes_a_stream_as_source(spark, tmp_path):
+    _, topics = _job(spark, tmp_path)
+    topics.readings(("7", at(1, 10, 0), 1, "Beja"), ("7", at(1, 11, 0), 2, "Beja"))
+    live = spark.readStream.schema(MESSAGE_SCHEMA).parquet(topics.ws.inbox("readings"))
+    job = streams.ContinuousJob(spark, Workspace(str(tmp_path / "live")), {"readings": live})
+    assert [tuple(r) for r in streams.resume_count(spark, job).collect()] == [("7", 2)]
+
+
 def test_join_holds_state_for_late_partners_then_evicts(spark, tmp_path):
     job, topics = _job(spark, tmp_path)
 
