@@ -110,11 +110,12 @@ def temperature_value(element: Column, kind: Column) -> Column:
 
 def text_value(element: Column, kind: Column) -> Column:
     """A text field: strings as they are, other scalars as their JSON text
-    (booleans and decimal numbers of up to 38 digits as written, others
-    as the text of the double they denote, e.g. ``1000.0`` for ``1e3``),
-    absent or null as null.  Objects and arrays give null as well; check
+    (integers and booleans as written, numbers with a fraction or exponent
+    as the text of the double they denote, e.g. ``1000.0``, unless they have
+    more digits than a double holds), absent or null as null.  Objects and arrays give null as well; check
     them with :func:`is_nested_kind`."""
-    fractional = kind.isin("DOUBLE", "FLOAT")
+    exact = kind.rlike(r"^DECIMAL\((1[6-9]|[23][0-9]),")  # more digits than a double holds
+    fractional = ~exact & (kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"))
     return (F.when(element.isNull() | (kind == "VOID"), F.lit(None).cast("string"))
             .when(kind == "STRING", F.try_variant_get(element, "$", "string"))
             .when(fractional, F.try_variant_get(element, "$", "double").cast("string"))
