@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from stationpulse.llm.ranks import running_total
-from stationpulse.llm.storage import saved
+from stationpulse.llm.storage import saved, saved_table
 from stationpulse.llm.text import WORD
 
 #: The golden ratio's fraction as a part of 2^31; odd, so that the first 2^31
@@ -90,7 +90,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3, sl
     """
     sizes = saved(docs.select(F.col("doc_id").cast("long"), "source",
                               F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
-    targets = saved(source_targets(sizes, weights, most))
+    targets = saved_table(source_targets(sizes, weights, most), "mix-targets")
     total = targets.agg(F.sum("source_size")).first()[0] or 0
     slots = schedule(targets, -(-total // slot_words))
     placed = sizes.join(targets, sizes["source"].eqNullSafe(targets["source"])).drop(targets["source"])
@@ -101,7 +101,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3, sl
 
     # Places are words of the source's own repeated text, up to its target.
     whole = F.floor("target")
-    blocks = slots.groupBy("source_no").agg(F.count("*").alias("blocks"))
+    blocks = saved_table(slots.groupBy("source_no").agg(F.count("*").alias("blocks")), "mix-blocks")
     copies = (placed.filter("size > 0 AND target >= 1").join(blocks, "source_no")
               .withColumn("whole", whole).withColumn("each", F.col("whole") / F.col("blocks"))
               .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(most - 1))))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from stationpulse.llm.storage import saved
+from stationpulse.llm.storage import saved, saved_table
 from stationpulse.llm.text import WORD
 
 #: Spread that each statistic has at least, so that groups in which nearly all
@@ -85,7 +85,7 @@ def _estimate(chosen: DataFrame, names: list[str]) -> DataFrame:
 def _closest_half(rows: DataFrame) -> DataFrame:
     """Rows whose distance is at most the median of their group."""
     half = rows.groupBy("group").agg(F.percentile_approx("distance", 0.5, 10_000).alias("half"))
-    return rows.join(half, "group").filter("distance <= half")
+    return rows.join(saved_table(half, "quality-halves"), "group").filter("distance <= half")
 
 
 def judge(statistics: DataFrame) -> DataFrame:
@@ -109,14 +109,14 @@ def judge(statistics: DataFrame) -> DataFrame:
     centre = usable.groupBy("group").agg(*(F.percentile_approx(n, 0.5, 10_000).alias(f"mean_{i}") for i, n in enumerate(names)))
     centre = centre.withColumns({f"l_{i}{j}": F.lit(STATISTICS[n] if i == j else 0.0) for i, n in enumerate(names) for j in range(i + 1)})
     for _ in range(ROUNDS):
-        centre = saved(centre)
+        centre = saved_table(centre, "quality-centres")
         centre = _estimate(_closest_half(usable.join(centre, "group").withColumn("distance", _distance(names))), names)
-    centre = saved(centre)
+    centre = saved_table(centre, "quality-centres")
     judged = vectors.join(centre, "group", "left").withColumn("distance", _distance(names))
     # The closest half spreads less than all; their median sets that right.
     scale = judged.filter("NOT base_failed").groupBy("group").agg(
         F.greatest(F.percentile_approx("distance", 0.5, 10_000) / MEDIAN, F.lit(1.0)).alias("scale"))
-    return judged.join(scale, "group", "left").select(
+    return judged.join(saved_table(scale, "quality-scales"), "group", "left").select(
         *rows.columns, (~F.col("base_failed") & F.coalesce(F.col("distance") <= LIMIT * F.col("scale"), F.lit(False))).alias("kept"))
 
 
