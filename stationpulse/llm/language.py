@@ -41,7 +41,9 @@ class Network:
 
     @classmethod
     def new(cls, languages: list[str], size: int, random: np.random.Generator) -> "Network":
-        draw = lambda *shape: (random.standard_normal(shape) / np.sqrt(size)).astype(np.float32)
+        def draw(*shape: int) -> np.ndarray:
+            return (random.standard_normal(shape) / np.sqrt(size)).astype(np.float32)
+
         return cls(languages, [draw(256, 3 * size) for _ in range(2)], [draw(size, 3 * size) for _ in range(2)],
                    draw(2 * size + 1, len(languages)))
 

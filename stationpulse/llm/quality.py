@@ -88,6 +88,12 @@ def _closest_half(rows: DataFrame) -> DataFrame:
     return rows.join(saved_table(half, "quality-halves"), "group").filter("distance <= half")
 
 
+def _share(column: str) -> Column:
+    """A count in proportion to the words of its text, on a scale on which
+    large shares differ less."""
+    return F.log1p(10 * F.col(column) / F.greatest("n_words", F.lit(1)))
+
+
 def judge(statistics: DataFrame) -> DataFrame:
     """Add base_failed and kept to ``text_statistics``.
 
@@ -98,13 +104,12 @@ def judge(statistics: DataFrame) -> DataFrame:
     groups of their own; a document alone in its group is kept.
     """
     names = list(STATISTICS)
-    share = lambda column: F.log1p(10 * F.col(column) / F.greatest("n_words", F.lit(1)))
     rows = saved(statistics.withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")))
     vectors = rows.select(
         "*", F.to_json(F.struct("lang", "source")).alias("group"),
         F.log(F.greatest("word_chars", F.lit(1)) / F.greatest("n_words", F.lit(1))).alias("word_length"),
-        share("n_symbols").alias("symbols"), share("n_dup_lines").alias("duplicate_lines"),
-        share("n_repeat_words").alias("repeats"))
+        _share("n_symbols").alias("symbols"), _share("n_dup_lines").alias("duplicate_lines"),
+        _share("n_repeat_words").alias("repeats"))
     usable = vectors.filter("NOT base_failed").select("group", *names)
     centre = usable.groupBy("group").agg(*(F.percentile_approx(n, 0.5, 10_000).alias(f"mean_{i}") for i, n in enumerate(names)))
     centre = centre.withColumns({f"l_{i}{j}": F.lit(STATISTICS[n] if i == j else 0.0) for i, n in enumerate(names) for j in range(i + 1)})

@@ -37,7 +37,10 @@ def test_fingerprints_link_at_two_bits(spark, monkeypatch, compared):
     for p in list(prints):
         prints |= {int(np.int64(p) ^ np.int64(1 << int(a)) ^ np.int64(1 << int(b))) for a, b in random.integers(0, 62, (4, 2))}
     pairs = simhash.close_pairs(spark.createDataFrame([(p,) for p in prints], "fingerprint long"), 2).collect()
-    close = lambda a, b: bin((a ^ b) & (2**64 - 1)).count("1") <= 2
+
+    def close(a, b):
+        return bin((a ^ b) & (2**64 - 1)).count("1") <= 2
+
     assert all(close(a, b) for a, b in pairs)
     found = {frozenset(p) for p in pairs}
     assert groups(prints, close) == groups(prints, lambda a, b: frozenset((a, b)) in found)
@@ -69,7 +72,10 @@ def test_vectors_link_within_a_label(spark):
     rows = [(n, (centres[n % 6] + 0.03 * random.standard_normal(16) * (n % 3)).tolist(), n % 2) for n in range(90)]
     bad = [(90, None, 1), (91, [0.0] * 16, 1), (92, [float("nan")] * 16, 1), (93, [None] * 16, 1), (94, rows[0][1], None), (95, [], 1), (96, [1.0, 2.0], 1)]
     units = {n: (np.array(v) / np.linalg.norm(v), label) for n, v, label in rows}
-    linked = lambda a, b: a != b and units[a][1] == units[b][1] and units[a][0] @ units[b][0] >= 0.98
+
+    def linked(a, b):
+        return a != b and units[a][1] == units[b][1] and units[a][0] @ units[b][0] >= 0.98
+
     first = groups(units, linked)
     want = {n: (sum(linked(n, m) for m in units), first[n]) for n in units} | {n: (0, n) for n, _, _ in bad}
     table = spark.createDataFrame(rows + bad, "vec_id long, embedding array<double>, label int")
