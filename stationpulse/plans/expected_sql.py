@@ -266,6 +266,50 @@ SELECT window_start, count(*) AS n_readings, count(*) FILTER (WHERE near) AS n_n
        count(*) FILTER (WHERE near) / count(*) AS share
 FROM flagged GROUP BY window_start"""
 
+READING_HISTORY_SQL = _R + """
+SELECT station, ts, temperature, location, count(*) AS n_messages
+FROM readings GROUP BY ALL"""
+
+ALERT_EPISODES_SQL = _RA + """
+, gaps AS (SELECT *, ts - lag(ts) OVER (PARTITION BY station ORDER BY ts) AS gap
+           FROM alerts WHERE station IS NOT NULL),
+  numbered AS (SELECT *, count(*) FILTER (WHERE gap IS NULL OR gap > INTERVAL 1 HOUR)
+                         OVER (PARTITION BY station ORDER BY ts) AS episode FROM gaps),
+  episodes AS (SELECT station, min(ts) AS episode_start, max(ts) AS episode_end, count(*) AS n_alerts,
+                      count(*) FILTER (WHERE type = 'red') AS n_red_alerts
+               FROM numbered GROUP BY station, episode)
+SELECT e.station, episode_start, episode_end, n_alerts, n_red_alerts,
+       count(r.ts) AS n_readings, min(temperature) AS min_temperature, max(temperature) AS max_temperature
+FROM episodes e LEFT JOIN readings r
+  ON r.station = e.station AND r.ts >= episode_start - INTERVAL 1 HOUR AND r.ts <= episode_end + INTERVAL 1 HOUR
+GROUP BY ALL"""
+
+STATION_OUTAGES_SQL = _RA + """
+, spans AS (SELECT station, ts AS last_reading,
+                   lead(ts) OVER (PARTITION BY station ORDER BY ts) AS next_reading
+            FROM readings WHERE station IS NOT NULL),
+  outages AS (SELECT * FROM spans
+              WHERE coalesce(next_reading, (SELECT max(ts) FROM readings)) - last_reading > INTERVAL 24 HOUR)
+SELECT o.station, last_reading, next_reading, count(a.ts) AS n_alerts
+FROM outages o LEFT JOIN alerts a
+  ON a.station = o.station AND a.ts > last_reading AND (next_reading IS NULL OR a.ts < next_reading)
+GROUP BY ALL"""
+
+STATION_LOCATION_CHANGES_SQL = _R + """
+, ordered AS (SELECT station, ts, location,
+                     lag(location) OVER (PARTITION BY station ORDER BY ts, "partition", "offset") AS before
+              FROM readings WHERE station IS NOT NULL AND location IS NOT NULL)
+SELECT station, count(DISTINCT location) AS n_locations,
+       coalesce(list_sort(list(DISTINCT date_trunc('hour', ts)) FILTER (WHERE before <> location)), []) AS switch_hours
+FROM ordered GROUP BY station"""
+
+SUSPECT_READINGS_SQL = _R + """
+, days AS (SELECT *, CAST(median(CAST(temperature AS DOUBLE))
+                          OVER (PARTITION BY location, date_trunc('day', ts)) AS DOUBLE) AS median_temperature
+           FROM readings WHERE location IS NOT NULL)
+SELECT station, ts, temperature, location, "partition", "offset", median_temperature
+FROM days WHERE abs(temperature - median_temperature) > 50"""
+
 # Job name -> statement.
 BY_JOB = {
     "ingest_readings": INGEST_READINGS_SQL,
@@ -300,4 +344,9 @@ BY_JOB = {
     "audit_alerts": AUDIT_ALERTS_SQL,
     "late_rows_per_topic": LATE_ROWS_PER_TOPIC_SQL,
     "hourly_red_alert_coverage": HOURLY_RED_ALERT_COVERAGE_SQL,
+    "reading_history": READING_HISTORY_SQL,
+    "alert_episodes": ALERT_EPISODES_SQL,
+    "station_outages": STATION_OUTAGES_SQL,
+    "station_location_changes": STATION_LOCATION_CHANGES_SQL,
+    "suspect_readings": SUSPECT_READINGS_SQL,
 }

@@ -27,6 +27,8 @@ def _norm(value):
         return ("o", value)
     if isinstance(value, int):
         return ("i", value)
+    if isinstance(value, list):
+        return ("l", tuple(map(_norm, value)))
     return ("s", str(value))
 
 
@@ -36,16 +38,16 @@ def canonical(rows) -> list[tuple]:
 
 def spark_rows(df) -> list[tuple]:
     """Collect a Spark result with timestamps as UTC instants."""
-    out = []
-    for row in df.collect():
-        values = []
-        for v in row:
-            if isinstance(v, dt.datetime) and v.tzinfo is None:
-                # Spark hands back local wall-clock time of the Python process.
-                v = v.astimezone(dt.timezone.utc)
-            values.append(v)
-        out.append(tuple(values))
-    return out
+    return [tuple(map(_utc, row)) for row in df.collect()]
+
+
+def _utc(value):
+    """Spark hands back local wall-clock time of the Python process."""
+    if isinstance(value, list):
+        return [_utc(v) for v in value]
+    if isinstance(value, dt.datetime) and value.tzinfo is None:
+        return value.astimezone(dt.timezone.utc)
+    return value
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> list[tuple]:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from stationpulse.plans import batch, feeds
+from stationpulse.plans import batch, feeds, incidents
 from stationpulse.plans.expected_sql import BY_JOB
 from tests.compare import assert_same
 
 
 def _job(name):
-    return getattr(batch, name, None) or getattr(feeds, name)
+    return next(getattr(plan, name) for plan in (batch, feeds, incidents) if hasattr(plan, name))
 
 
 @pytest.mark.parametrize("job", sorted(BY_JOB))
@@ -23,7 +23,9 @@ def test_job_matches_sql(spark, sf001, job):
                                  "alert_payload_rejects", "reading_alert_pairs",
                                  "station_summary", "hourly_avg_temperature_under_red_alert",
                                  "pairs_per_alert_type", "late_rows_per_topic",
-                                 "audit_alerts", "payload_validation_report"])
+                                 "audit_alerts", "payload_validation_report",
+                                 "reading_history", "alert_episodes", "station_outages",
+                                 "station_location_changes", "suspect_readings"])
 def test_job_matches_sql_on_odd_tables(spark, job):
     from tests.conftest import data_root
     import os
