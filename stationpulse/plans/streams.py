@@ -264,6 +264,17 @@ def hourly_avg_temperature_under_red_alert_stream(spark: SparkSession,
     return _published(spark, tables_dir, "hourly_avg_temperature_under_red_alert")
 
 
+def reading_rejects_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest the reading topic continuously and return the messages set
+    aside on the way: ``partition, offset, key, value, reason``.  They lie
+    beside the valid readings in one table, so each message is in it once."""
+    job = _job(spark, tables_dir, "reading_rejects")
+    S.run_to_end(job.ingest("readings"))
+    return (spark.read.schema(S.INGESTED_READING_SCHEMA).parquet(job.ws.table("readings"))
+            .where("outcome <> 'valid'")
+            .selectExpr("partition", "offset", "key", "value", "outcome AS reason"))
+
+
 def stream_reading_alert_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pairs table a continuous join appends to."""
     job = _job(spark, tables_dir, "stream_reading_alert_pairs")
