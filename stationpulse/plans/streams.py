@@ -24,7 +24,7 @@ from stationpulse.plans import tables as T
 from stationpulse.sources.messages import read_messages, stream_messages, table_path
 from stationpulse.streaming import replay
 from stationpulse.streaming import stages as S
-from stationpulse.streaming.workspace import Workspace, new_workspace
+from stationpulse.streaming.workspace import Workspace, make_folder, new_workspace
 
 LOG = logging.getLogger("stationpulse.streams")
 
@@ -264,6 +264,30 @@ def hourly_avg_temperature_under_red_alert_stream(spark: SparkSession,
     return _published(spark, tables_dir, "hourly_avg_temperature_under_red_alert")
 
 
+def stream_results_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the shared results continuously, archive each message of their
+    feed as text meanwhile, and return the archived lines: ``line``.  A result
+    that changes is archived again; a restarted archive goes on where it
+    stopped."""
+    job = _job(spark, tables_dir, "results_archive")
+    _ingest_both(job)
+    S.run_to_end(job.pairs())
+    first, *others = (start_published(job, name) for name, (_, _, feed) in PUBLISHED.items() if feed == RESULTS_FEED)
+    S.run_to_end(first)
+    # The archive can follow the feed as soon as its folder is there.
+    make_folder(spark, job.ws.feed())
+    make_folder(spark, job.ws.table("archive"))
+    archive = S.start_archive(spark, job.ws.feed(), job.ws.table("archive"), job.ws.checkpoint("archive"),
+                              {"processingTime": "1 second"})
+    try:
+        for query in others:
+            S.run_to_end(query)
+        archive.processAllAvailable()
+    finally:
+        archive.stop()
+    return spark.read.text(job.ws.table("archive")).withColumnRenamed("value", "line")
+
+
 def reading_rejects_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the reading topic continuously and return the messages set
     aside on the way: ``partition, offset, key, value, reason``.  They lie

@@ -38,3 +38,9 @@ def new_workspace(spark: SparkSession, job: str) -> Workspace:
     """A fresh workspace for one run of ``job`` below the session's shared
     checkpoint folder (``spark.checkpoint.dir``)."""
     return Workspace(f"{shared_dir(spark)}/stationpulse/{job}/{uuid.uuid4().hex}")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder, if it isn't there, in the file system that holds it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(location)
