@@ -24,8 +24,20 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return docs.join(saved_table(unknown, "unknown-language"), "doc_id", "left_anti").select(*docs.columns)
 
 
+def one_row_each(docs: DataFrame) -> DataFrame:
+    """Keep one row for each doc_id, that with the longest text if they
+    differ.  Rows without doc_id all stay."""
+    repeated = saved_table(docs.filter("doc_id IS NOT NULL").groupBy("doc_id").count().filter("count > 1").select("doc_id"),
+                           "repeated-ids")
+    longest = F.max(F.struct(F.length("text"), F.struct(*docs.columns).alias("row")))["row"]
+    one = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(longest.alias("row")).select("row.*")
+    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionAll(one)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates, and of rows
+    with the same doc_id only one."""
+    docs = one_row_each(docs)
     groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=2)
     copies = groups.filter("doc_id != component_id").select("doc_id")
     return docs.join(saved_table(copies, "near-duplicates"), "doc_id", "left_anti").select(*docs.columns)
