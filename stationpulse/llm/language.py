@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from stationpulse.llm.samples import even_sample
 from stationpulse.llm.storage import saved
 from stationpulse.llm.text import pieces
 
@@ -218,7 +219,7 @@ class Identifier:
 
 def labelled_words(docs: DataFrame, learn: Column, documents: int, words: int = 60) -> list[tuple[str, str]]:
     """Words with the language of their document, from so many documents at
-    most, always the same ones."""
+    most, always the same ones and about as many of each language."""
     def choose(batches):
         for batch in batches:
             rows = [(w, lang.as_py()) for text, lang in zip(batch.column("text"), batch.column("lang"))
@@ -227,7 +228,7 @@ def labelled_words(docs: DataFrame, learn: Column, documents: int, words: int =
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], names=["word", "lang"])
 
     usable = docs.filter(learn & F.col("text").isNotNull() & F.col("lang").isNotNull())
-    chosen = saved(usable.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents))
+    chosen = even_sample(saved(usable.select("doc_id", "lang")), "lang", documents).select("doc_id")
     # At most `documents` ids; the texts stay where they are read.
     sample = usable.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id", "left_semi").select("text", "lang")
     return sorted(tuple(r) for r in sample.mapInArrow(choose, "word string, lang string").collect())
@@ -238,7 +239,8 @@ def identify_languages(docs: DataFrame, learn: Column, documents: int = 2000) ->
 
     ``docs`` has doc_id, text and lang; other columns are ignored.  The
     network learns from ``documents`` rows at most of those for which
-    ``learn`` holds and text and lang aren't null.  Returns doc_id, lang_pred
+    ``learn`` holds and text and lang aren't null, about as many of each
+    language.  Returns doc_id, lang_pred
     and score (0 to 1), one row for each row of ``docs``.  A text that is null
     or has no letter gets ``und`` with score 0, as do all if there is nothing
     to learn from.

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from stationpulse.llm.samples import even_sample
 from stationpulse.llm.storage import saved
 from stationpulse.llm.text import pieces
 
@@ -131,15 +132,18 @@ def toxicity(docs: DataFrame, labels: DataFrame, documents: int = 3000) -> DataF
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1); other
     columns are ignored.  The model learns from ``documents`` labelled texts
-    at most.  Returns doc_id, expected_severity (0 to 3), severity (the grade
-    it is nearest to) and toxic (more likely so than not), one row for each
-    row of ``docs``.  A null text isn't toxic, nor is any without labels of
-    both kinds to learn from.
+    at most, half of them toxic if there are enough, so that it also learns
+    where few texts are; its probabilities hold for such a mix.  Returns
+    doc_id, expected_severity (0 to 3), severity (the grade it is nearest to)
+    and toxic (more likely so than not), one row for each row of ``docs``.  A
+    null text isn't toxic, nor is any without labels of both kinds to learn
+    from.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    chosen = saved(labels.filter("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int"))
-                   .join(docs.select("doc_id").distinct(), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents))
+    usable = saved(labels.filter("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int"))
+                   .join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    chosen = even_sample(usable, "toxic", documents)
 
     def count(batches):
         for batch in batches:

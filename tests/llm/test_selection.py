@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from stationpulse.llm.language import identify_languages
+from stationpulse.llm.language import identify_languages, labelled_words
 from stationpulse.llm.mixing import mix, mixed_documents, words_taken
 from stationpulse.llm.quality import quality_verdicts
 from stationpulse.llm.toxicity import toxicity
@@ -38,6 +38,12 @@ def test_language_of_held_out_texts(spark, docs, no_docs):
     assert identify_languages(no_docs, F.lit(True)).count() == 0
 
 
+def test_a_rare_language_is_learned(spark):
+    rows = [(n, words(n, 5), "xc" if n % 200 == 7 else ("xa", "xb")[n % 2]) for n in range(800)]
+    found = labelled_words(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.lit(True), 30)
+    assert len(found) == 30 * 5 and sum(lang == "xc" for _, lang in found) == 4 * 5
+
+
 def test_toxic_texts_are_found(spark, docs, no_docs):
     # The insults are invented for the test.
     texts = [(n, words(n, 60) + (" grumbik" * (1 + n % 3) + " vlotter" if n % 4 == 0 else "")) for n in range(200)]
@@ -48,6 +54,14 @@ def test_toxic_texts_are_found(spark, docs, no_docs):
     assert toxicity(no_docs, labels).count() == 0
 
 
+def test_rare_toxic_texts_are_found(spark):
+    # The insult is invented for the test.
+    texts = [(n, words(n, 30) + " grumbik" * (n % 100 == 3)) for n in range(1000)]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(n, int(n % 100 == 3)) for n in range(900)], "doc_id long, toxic int")
+    assert {r.doc_id for r in toxicity(table, labels, documents=60).collect() if r.toxic} == set(range(3, 1000, 100))
+
+
 def test_mix_meets_its_targets(spark, docs, no_docs, rows):
     got = words_taken(*mix(docs, slot_words=64)).collect()
     assert sorted((r.doc_id, r["size"]) for r in got) == sorted((r[0], len((r[1] or "").encode().split())) for r in rows)
