@@ -112,6 +112,21 @@ def _windows(docs: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
             .mapInArrow(find, "doc_id long, start int, hash long"))
 
 
+def _windows_without_id(docs: DataFrame, window: int) -> DataFrame:
+    """Hashes of all windows of the texts without doc_id, whose segments can't
+    be found again."""
+    def find(batches):
+        for batch in batches:
+            for text in batch.column("text"):
+                words = Words(text.as_py())
+                if words.number >= window:
+                    words.index()
+                    at = np.arange(words.number - window + 1)
+                    yield pa.RecordBatch.from_arrays([pa.array(words.hashes(at, at + window).view(np.int64))], names=["hash"])
+
+    return docs.filter("doc_id IS NULL").select("text").mapInArrow(find, "hash long")
+
+
 def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     """Runs of windows that also start elsewhere: doc_id, first, number."""
     spark = docs.sparkSession
@@ -127,13 +142,14 @@ def repeated_spans(docs: DataFrame, window: int) -> DataFrame:
     # Of segments that differ, each kind is extended once; the kinds that
     # occur twice repeat as a whole.
     kinds = shared.filter("NOT alike").groupBy("anchor", "segment").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "first", "number")).alias("one"))
+        F.count("*").alias("n"), F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "first", "number"))).alias("one"))
     kinds.select("anchor", "segment", "n", "one.*").write.parquet(f"{folder}/kinds")
     kinds = spark.read.parquet(f"{folder}/kinds")
     copied = shared.filter("NOT alike").join(kinds.filter("n > 1").select("anchor", "segment"), ["anchor", "segment"])
     _windows(docs, kinds.filter("doc_id IS NOT NULL"), window).write.parquet(f"{folder}/windows")
     windows = spark.read.parquet(f"{folder}/windows")
-    twice = saved_table(windows.groupBy("hash").count().filter("count > 1").select("hash"), "windows")
+    hashes = windows.select("hash").unionAll(_windows_without_id(docs, window))
+    twice = saved_table(hashes.groupBy("hash").count().filter("count > 1").select("hash"), "windows")
     matched = windows.join(twice, "hash")
     return (shared.filter("alike").select("doc_id", "first", "number")
             .unionAll(copied.select("doc_id", "first", "number"))

@@ -11,6 +11,7 @@ from stationpulse.llm import simhash
 from stationpulse.llm.components import components
 from stationpulse.llm.passages import without_repeats
 from stationpulse.llm.vectors import near_duplicate_vectors
+from tests.llm.conftest import words
 
 
 def groups(nodes, linked):
@@ -66,6 +67,14 @@ def test_repeated_passages_go(docs, no_docs, rows):
     assert without_repeats(no_docs, 35).count() == 0
 
 
+def test_passages_shared_with_a_text_without_id_go(spark):
+    shared, whole = words(1, 60), words(2, 30) + " " + words(3, 60) + " " + words(4, 30)
+    rows = [(1, f"{words(5, 30)} {shared} {words(6, 30)}"), (None, f"{words(7, 30)} {shared} {words(8, 30)}"),
+            (2, whole), (None, whole), (3, f"{words(9, 30)} {words(3, 60)} {words(10, 30)}")]
+    got = without_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 35).collect()
+    assert sorted((r.doc_id or 0, r.n_removed) for r in got) == [(0, 0), (0, 0), (1, 60), (2, 120), (3, 60)]
+
+
 def test_vectors_link_within_a_label(spark):
     random = np.random.default_rng(2)
     centres = random.standard_normal((6, 16))
