@@ -2,9 +2,8 @@
 
 Vectors are cut in halves, and each half has its own codebook.  The pairs of
 codes form a grid of cells, and each vector is stored in the cell of its two
-nearest codes.  A search visits the cells of a vector in order of distance,
-up to where nearly no close vector can lie, and compares it with all vectors
-stored there.
+nearest codes.  A search visits all cells in which a close vector can lie, and
+compares the vector with all that are stored there.
 """
 
 from __future__ import annotations
@@ -20,10 +19,6 @@ from stationpulse.llm.storage import saved
 CODES = 16
 #: Vectors that the codebooks are fitted to, at most.
 SAMPLE = 20_000
-#: A close vector lies beyond a boundary between cells with a chance of about
-#: 1 in 3.5 million for each if the visit ends so many standard deviations
-#: away: a search finds practically all.
-DEVIATIONS = 5.0
 #: Vectors that are compared with one another at once.
 BLOCK = 2048
 
@@ -47,12 +42,11 @@ def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def visits(points: np.ndarray, books: list[np.ndarray], least: float) -> tuple[np.ndarray, np.ndarray]:
     """The home cell of each unit vector and a table of the cells to visit.
 
-    For each half, a code is out of reach if the boundary between it and the
-    nearest code is further away than a vector of cosine ``least`` lies, in
-    the direction across the boundary, save for rare exceptions.
+    A cell is out of reach if the boundaries between its codes and the nearest
+    ones, taken together, are further away than a vector of cosine ``least``.
     """
-    reach = DEVIATIONS * np.sqrt((2 - 2 * least) / points.shape[1])
-    homes, reached, at = [], [], 0
+    reach = np.sqrt(2 - 2 * least) + 1e-6  # more than rounding adds
+    homes, away, at = [], [], 0
     for book in books:
         half = points[:, at:at + book.shape[1]]
         at += book.shape[1]
@@ -60,11 +54,10 @@ def visits(points: np.ndarray, books: list[np.ndarray], least: float) -> tuple[n
         home = distances.argmin(1)
         apart = np.sqrt(np.maximum(_distances(book, book), 1e-12))[home]
         beyond = (distances - distances.min(1)[:, None]) / (2 * apart)
-        near = beyond <= reach
-        near[np.arange(len(home)), home] = True
+        beyond[np.arange(len(home)), home] = 0
         homes.append(home)
-        reached.append(near)
-    cells = (reached[0][:, :, None] & reached[1][:, None, :]).reshape(len(points), -1)
+        away.append(beyond ** 2)
+    cells = (away[0][:, :, None] + away[1][:, None, :] <= reach ** 2).reshape(len(points), -1)
     return homes[0] * len(books[1]) + homes[1], cells
 
 

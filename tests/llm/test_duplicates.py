@@ -10,7 +10,7 @@ import pytest
 from stationpulse.llm import simhash
 from stationpulse.llm.components import components
 from stationpulse.llm.passages import without_repeats
-from stationpulse.llm.vectors import near_duplicate_vectors
+from stationpulse.llm.vectors import near_duplicate_vectors, visits
 from tests.llm.conftest import words
 
 
@@ -75,6 +75,16 @@ def test_passages_shared_with_a_text_without_id_go(spark):
     assert sorted((r.doc_id or 0, r.n_removed) for r in got) == [(0, 0), (0, 0), (1, 60), (2, 120), (3, 60)]
 
 
+def test_close_vectors_across_a_boundary_visit_each_other():
+    points, books = np.zeros((2, 64)), [np.zeros((2, 32)), np.ones((1, 32))]
+    books[0][:, 0] = -0.5, 0.5
+    points[:, 0] = -0.18, 0.019
+    points[:, 63] = np.sqrt(1 - points[:, 0] ** 2)
+    assert points[0] @ points[1] >= 0.98
+    homes, cells = visits(points, books, 0.98)
+    assert homes.tolist() == [0, 1] and cells.all()
+
+
 def test_vectors_link_within_a_label(spark):
     random = np.random.default_rng(2)
     centres = random.standard_normal((6, 16))
