@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stationpulse.llm import (
-    language, mixing, packing, passages, quality, simhash, token_counts, token_files, toxicity, vectors)
+    language, mixing, packing, passages, quality, runs, simhash, token_counts, token_files, toxicity, vectors)
 from stationpulse.llm.storage import new_folder
 
 MAX_TOKENS = 512
@@ -82,3 +82,19 @@ def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     more, and the group that the links make."""
     groups = vectors.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"), least=0.98)
     return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of each document, the run that repeats most
+    often, and digests of all runs and of the text without repetitions."""
+    found = runs.periodic_runs(docs)
+    # Exact: lengths and periods are compared by cross-multiplication.
+    most = F.get(F.array_sort("runs", lambda a, b: F.coalesce(
+        F.nullif(F.signum(b["length"] * a["period"] - a["length"] * b["period"]), F.lit(0.0)),
+        F.nullif(F.signum(a["start"] - b["start"]), F.lit(0.0)),
+        F.signum(a["period"] - b["period"])).cast("int")), F.lit(0))
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
