@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from stationpulse.llm import (
-    language, mixing, packing, passages, quality, runs, simhash, token_counts, token_files, toxicity, vectors)
+    language, mixing, packing, passages, personal_data, quality, runs, simhash, token_counts, token_files, toxicity, vectors)
 from stationpulse.llm.storage import new_folder
 
 MAX_TOKENS = 512
@@ -98,3 +98,15 @@ def periodic_run_report(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
         F.floor(1000 * F.col("most.length") / F.col("most.period")).alias("exponent_milli"),
         F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")))
+
+
+def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of each document: numbers and a digest of the spans that
+    exact rules find, and all spans, those that the network adds included."""
+    def listed(spans: str):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    found = personal_data.find_personal_data(_table(spark, tables_dir, "documents"))
+    numbers = [F.size(F.filter("usual", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+               for kind in personal_data.KINDS]
+    return found.select("doc_id", *numbers, F.sha2(listed("usual"), 256).alias("base_sha256"), listed("spans").alias("spans"))
