@@ -107,6 +107,8 @@ def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     found = personal_data.find_personal_data(_table(spark, tables_dir, "documents"))
-    numbers = [F.size(F.filter("usual", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-               for kind in personal_data.KINDS]
-    return found.select("doc_id", *numbers, F.sha2(listed("usual"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+    def number(kind: str):
+        return F.size(F.filter("usual", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(number, personal_data.KINDS), F.sha2(listed("usual"), 256).alias("base_sha256"), listed("spans").alias("spans"))
