@@ -143,6 +143,7 @@ def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
     copies = (mixed.groupBy("source_no", "row", "doc_id", "copy").agg(F.sum("words").alias("_words"))
               .join(placed.select("source_no", "row", "doc_id", "size"), ["source_no", "row", "doc_id"])
               .select(F.col("doc_id").alias("_id"), "_words", F.col("size").alias("_size")))
-    cut = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, F.col("_words").cast("int")), " ")
-    return (docs.join(copies, docs["doc_id"] == copies["_id"])
-            .withColumn("text", F.when(F.col("_words") < F.col("_size"), cut).otherwise(F.col("text"))).select(*docs.columns))
+    words, size = copies["_words"], copies["_size"]
+    cut = F.array_join(F.slice(F.regexp_extract_all(docs["text"], F.lit(WORD), F.lit(0)), 1, words.cast("int")), " ")
+    text = F.when(words < size, cut).otherwise(docs["text"]).alias("text")
+    return docs.join(copies, docs["doc_id"] == copies["_id"]).select(*(text if c == "text" else docs[c] for c in docs.columns))

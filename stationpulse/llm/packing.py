@@ -17,19 +17,21 @@ from collections import defaultdict
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from stationpulse.llm.ranks import running_total
-from stationpulse.llm.storage import saved
-from stationpulse.llm.token_ids import encoder, share_definition
+from stationpulse.llm.storage import saved, saved_table
+from stationpulse.llm.token_ids import REMEMBERED, encoder, share_definition
 
 #: Parts in which the pieces of one length are ranked.
 PARTS = 256
+#: Pieces that a task passes on together.
+TOGETHER = 500
 
 PIECES = "doc_id long, piece int, start long, ids binary"
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int = 0, remembered: int = REMEMBERED) -> DataFrame:
     """Tokenize whole texts, end each document with ``end_id`` and cut those
     that are longer than ``length`` tokens.
 
@@ -40,17 +42,23 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int = 0)
     shared = share_definition(docs.sparkSession, tokenizer)
     end = np.array([end_id], "<u4").tobytes()
 
+    def batch(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else ((), (), (), ())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.binary()))],
+            names=["doc_id", "piece", "start", "ids"])
+
     def cut(batches):
-        encode, size = encoder(shared).encode, 4 * length
-        for batch in batches:
+        encode, size = encoder(shared, remembered).encode, 4 * length
+        for texts in batches:
             rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            for doc_id, text in zip(texts.column("doc_id").to_pylist(), texts.column("text")):
                 ids = encode(text.as_py()) + end
                 rows += [(doc_id, n, at // 4, ids[at:at + size]) for n, at in enumerate(range(0, len(ids), size))]
-            columns = zip(*rows) if rows else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.binary()))],
-                names=["doc_id", "piece", "start", "ids"])
+                if len(rows) > TOGETHER:
+                    yield batch(rows)
+                    rows = []
+            yield batch(rows)
 
     return docs.select(docs["doc_id"].cast("long"), "text").mapInArrow(cut, PIECES)
 
@@ -129,3 +137,21 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> Dat
         "doc_id", "piece", "start", (F.length("ids") / 4).cast("long").alias("length"),
         F.crc32("ids").alias("ids_crc32"))
     return pack(saved(pieces), capacity)
+
+
+def training_sequences(docs: DataFrame, tokenizer: str, capacity: int = 2048, remembered: int = REMEMBERED) -> DataFrame:
+    """Pack documents, and return their tokens with the places.
+
+    As ``pack_documents``, with two more columns: copy (from 0, numbers the
+    rows that repeat a doc_id) and ids (little-endian unsigned 32-bit integers).
+    The ids of a sequence's rows, by offset, are the sequence to train on.
+    """
+    pieces = saved_table(
+        token_pieces(docs, tokenizer, capacity, remembered=remembered).withColumn("row", F.monotonically_increasing_id()), "pieces")
+    # Rows follow the order of the documents, so all pieces of one get the same
+    # number.  Rows without doc_id are no copies of each other.
+    alone = F.when(F.col("doc_id").isNull(), F.col("row"))
+    copies = Window.partitionBy("doc_id", "piece", alone).orderBy("row")
+    sizes = pieces.select("row", "doc_id", "piece", "start", (F.length("ids") / 4).cast("long").alias("length"),
+                          F.crc32("ids").alias("ids_crc32"), (F.row_number().over(copies) - 1).alias("copy"))
+    return pack(saved(sizes), capacity).join(pieces.select("row", "ids"), "row").drop("row")

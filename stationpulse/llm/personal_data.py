@@ -354,8 +354,10 @@ def _snippets(docs: DataFrame, number: int) -> list[str]:
     """One stretch of 120 letters from each of so many texts at most, always
     the same ones."""
     place = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - 120, F.lit(1))).cast("int") + 1
-    cut = docs.filter(F.length("text") > 0).select(F.col("text").substr(place, F.lit(120)).alias("part"))
-    return [r["part"] for r in cut.orderBy(F.xxhash64("part"), "part").limit(number).collect()]
+    parts = docs.filter(F.length("text") > 0).select(F.col("text").substr(place, F.lit(120)).alias("part"))
+    # An even share by hash, so that what tasks send doesn't grow with their number.
+    order, share = F.xxhash64("part") / 2.0 ** 64 + 0.5, 4 * number / max(docs.count(), 1)
+    return [r["part"] for r in parts.filter(order <= share).orderBy(order, "part").limit(number).collect()]
 
 
 def find_personal_data(docs: DataFrame, sample: int = 2000) -> DataFrame:

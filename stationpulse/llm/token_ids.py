@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from stationpulse.llm.text import pieces
 
-#: Distinct pieces of text whose ids a Python worker remembers.
+#: Distinct pieces of text whose ids a Python worker remembers: about 150 MB.
 REMEMBERED = 1_000_000
 
 # A word of Latin letters between optional white space and punctuation.
@@ -36,8 +36,9 @@ class Encoder(dict):
     tokens at its ends.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, remembered: int = REMEMBERED) -> None:
         super().__init__()
+        self.remembered = remembered
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -79,7 +80,7 @@ class Encoder(dict):
             ids = self._plain(*word.groups())
         else:
             ids = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
-        if len(self) < REMEMBERED:
+        if len(self) < self.remembered:
             self[piece] = ids
         return ids
 
@@ -95,10 +96,10 @@ def share_definition(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(file.read())
 
 
-def encoder(shared) -> Encoder:
+def encoder(shared, remembered: int = REMEMBERED) -> Encoder:
     """The worker's encoder for a broadcast definition, built once."""
     definition = shared.value
-    key = hash(definition)
+    key = hash((definition, remembered))
     if key not in _encoders:
-        _encoders[key] = Encoder(definition)
+        _encoders[key] = Encoder(definition, remembered)
     return _encoders[key]
