@@ -22,7 +22,7 @@ execution splits any partition that is still skewed and broadcasts the
 alert side only when its measured size is under the broadcast threshold.
 The time condition is stated on the timestamps themselves, so the same
 join runs under Structured Streaming, where watermarks on both inputs bound
-the join state.
+the join state; there, a salt takes the part of adaptive execution.
 """
 
 from __future__ import annotations
@@ -55,9 +55,13 @@ def _interval(duration: timedelta) -> Column:
 
 def match(readings: DataFrame, alerts: DataFrame,
           tolerance: timedelta = DEFAULT_TOLERANCE,
-          with_reading_id: bool = False) -> DataFrame:
+          with_reading_id: bool = False, salts: int = 1) -> DataFrame:
     """Pair each reading with every alert of its station within ``tolerance``.
 
+    With ``salts`` over 1, readings are dealt by id over so many keys and
+    alerts are copied to each of them.  This spreads what a busy station sends
+    within one bucket; in batch jobs, adaptive execution does so by itself.
+
     Returns ``station, ts, type, temperature, location``; with
     ``with_reading_id`` also the reading's ``partition`` and ``offset``.
     Null stations never match.
@@ -65,7 +69,11 @@ def match(readings: DataFrame, alerts: DataFrame,
     reading_cols = ["station", "ts", "temperature", "location"]
     if with_reading_id:
         reading_cols += ["partition", "offset"]
-    r, a, condition = _bucketed(readings.select(*reading_cols), alerts, tolerance, ["type"])
+    salt = F.pmod(F.xxhash64("partition", "offset"), F.lit(salts)) if salts > 1 else F.lit(0)
+    r, a, condition = _bucketed(readings.select(*reading_cols, salt.cast("int").alias("salt")), alerts, tolerance, ["type"])
+    if salts > 1:
+        a = a.withColumn("a_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        condition = condition & (r["salt"] == a["a_salt"])
     out = [r["station"], F.greatest(r["ts"], a["a_ts"]).alias("ts"), a["type"],
            r["temperature"], r["location"]]
     if with_reading_id:

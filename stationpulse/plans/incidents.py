@@ -7,23 +7,21 @@ shared folder, and works on that table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stationpulse.functions.timebuckets import utc_day
 from stationpulse.operators import incidents
+from stationpulse.plans import tables
+from stationpulse.plans.history import ReadingHistory
 from stationpulse.plans.ingest_tables import ingested_valid
 from stationpulse.streaming.workspace import new_workspace
 
 
-def reading_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write each reading once, however often it was sent, to a table
-    partitioned by UTC day, and return that table without the day.  Every run
-    writes a new table; from the same messages it is the same history."""
-    path = new_workspace(spark, "history").table("reading_history")
-    history = incidents.distinct_readings(ingested_valid(spark, tables_dir, "readings"))
-    (history.withColumn("day", utc_day(F.col("ts"))).hint("rebalance", "day")
-     .write.partitionBy("day").parquet(path))
-    return spark.read.schema(history.schema).parquet(path).select(*history.columns)
+def reading_history(spark: SparkSession, tables_dir: str, history_path: str | None = None) -> DataFrame:
+    """Bring the daily history of readings at ``history_path`` up to date with
+    the reading topic, and return it: each reading once, however often it was
+    sent.  Without a path, a new history is made below the shared folder."""
+    history = ReadingHistory(spark, history_path or new_workspace(spark, "history").table("reading_history"))
+    history.update(tables.reading_messages(spark, tables_dir))
+    return history.read()
 
 
 def alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:

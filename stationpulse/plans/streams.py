@@ -13,6 +13,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +25,16 @@ from stationpulse.plans import tables as T
 from stationpulse.sources.messages import read_messages, stream_messages, table_path
 from stationpulse.streaming import replay
 from stationpulse.streaming import stages as S
+from stationpulse.streaming.feed import Feed
+from stationpulse.streaming.ledger import Ledger
 from stationpulse.streaming.workspace import Workspace, make_folder, new_workspace
 
 LOG = logging.getLogger("stationpulse.streams")
 
 RESULTS_FEED = "results"
 READING_COUNT_FEED = "reading_counts"
+# Names of the topics that the feeds stand for.
+OUTPUT_TOPICS = {RESULTS_FEED: "results", READING_COUNT_FEED: "temperature-readings"}
 TOPIC_TABLES = {"readings": T.READING_MESSAGES, "alerts": T.ALERT_MESSAGES}
 
 
@@ -38,24 +43,30 @@ class ContinuousJob:
 
     ``sources`` maps ``readings`` and ``alerts`` to the folder or file each
     topic is streamed from, or to a streaming DataFrame of messages such as a
-    live topic.  ``kafka`` has the options of a live topic to which changed
-    results go besides the feed.  ``trigger`` is passed to every query (default
+    live topic.  Changed results go to two feeds, ``results`` and
+    ``reading_counts``: ``feeds`` can name the folder of each (default: in the
+    workspace), and ``kafka`` the options of a live topic that gets the feed's
+    messages, too.  ``trigger`` is passed to every query (default
     ``availableNow``).  ``state_partitions`` sizes the state of the join and
     the aggregates when they first start (default: the session's shuffle
-    partitions); it is kept in their checkpoints afterwards.
+    partitions); it is kept in their checkpoints afterwards.  So is
+    ``join_salts``, over which the join deals the readings of a station.
     """
 
     def __init__(self, spark: SparkSession, workspace: Workspace,
                  sources: dict[str, str | DataFrame], trigger: dict | None = None,
                  max_files_per_trigger: int | None = None,
-                 state_partitions: int | None = None, kafka: dict[str, str] | None = None):
+                 state_partitions: int | None = None, feeds: dict[str, str] | None = None,
+                 kafka: dict[str, dict[str, str]] | None = None, join_salts: int = 4):
         self.spark = spark
-        self.kafka = kafka
+        self.feeds = feeds or {}
+        self.kafka = kafka or {}
         self.ws = workspace
         self.sources = sources
         self.trigger = trigger
         self.max_files = max_files_per_trigger
         self.state_partitions = state_partitions
+        self.join_salts = join_salts
 
     # stage 1
     def ingest(self, kind: str):
@@ -69,22 +80,29 @@ class ContinuousJob:
 
     # stage 2
     def pairs(self):
+        ledger = Ledger(self.spark, self.ws.table("_settings"))
+        kept = ledger.read("pairs")
+        if kept is None:
+            kept = {"salts": self.join_salts}
+            ledger.write("pairs", kept)
         with S.state_partitions(self.spark, self.state_partitions):
             return S.start_pairs(self.valid("readings"), self.valid("alerts"),
                                  self.ws.table("pairs"), self.ws.checkpoint("pairs"),
-                                 self.trigger)
+                                 self.trigger, salts=kept["salts"])
 
     def pair_stream(self) -> DataFrame:
         return S.read_pairs(self.spark, self.ws.table("pairs"))
 
     # stage 3
+    def feed(self, name: str = RESULTS_FEED) -> Feed:
+        return Feed(self.spark, self.feeds.get(name) or self.ws.feed(name), self.kafka.get(name))
+
     def publish(self, name: str, results: DataFrame, feed: str = RESULTS_FEED):
         with S.state_partitions(self.spark, self.state_partitions):
-            return S.start_changelog(results, self.ws.feed(feed), name,
-                                     self.ws.checkpoint(name), self.trigger, self.kafka)
+            return S.start_changelog(results, self.feed(feed), name, self.ws.checkpoint(name), self.trigger)
 
     def latest(self, name: str, feed: str = RESULTS_FEED, hourly: bool = False) -> DataFrame:
-        return S.latest_messages(self.spark, self.ws.feed(feed), name, hourly)
+        return self.feed(feed).latest(name).select("key", *(["window_start"] if hourly else []), "value")
 
 
 def _job(spark: SparkSession, tables_dir: str, name: str) -> ContinuousJob:
@@ -194,16 +212,55 @@ def _ingest_both(job: ContinuousJob) -> None:
         S.run_to_end(query)
 
 
+def catch_up(job: ContinuousJob, names: list[str] | None = None) -> None:
+    """Bring the continuous jobs (all, or ``names``) up to date with what has
+    arrived, stage by stage, and stop.  Calling it again on the same workspace
+    goes on from there, also after a run that failed midway."""
+    names = list(PUBLISHED) if names is None else names
+    sources = {PUBLISHED[name][0] for name in names}
+    topics = sorted(sources & set(TOPIC_TABLES)) if "pairs" not in sources else list(TOPIC_TABLES)
+    _run_together([lambda kind=kind: job.ingest(kind) for kind in topics])
+    if "pairs" in sources:
+        S.run_to_end(job.pairs())
+    _run_together([lambda name=name: start_published(job, name) for name in names])
+
+
+def _run_together(starts: list[Callable]) -> None:
+    """Start queries side by side and wait for all; if one fails, stop the rest."""
+    queries = []
+    try:
+        for start in starts:
+            queries.append(start())
+        for query in queries:
+            S.run_to_end(query)
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def current_results(job: ContinuousJob, names: list[str] | None = None) -> DataFrame:
+    """The latest message of each job, key and hour in both output topics:
+    ``topic, query, key, window_start, value``."""
+    parts = []
+    for name in names or PUBLISHED:
+        feed = PUBLISHED[name][2]
+        parts.append(job.feed(feed).latest(name).select(
+            F.lit(OUTPUT_TOPICS[feed]).alias("topic"), F.lit(name).alias("query"), "key", "window_start", "value"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def live_topic_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All eleven continuous jobs together, each publishing to its output
+    topic, and the latest message of each job, key and hour."""
+    job = _job(spark, tables_dir, "live_topic_jobs")
+    catch_up(job)
+    return current_results(job)
+
+
 def _published(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    source, _, feed = PUBLISHED[name]
     job = _job(spark, tables_dir, name)
-    if source == "pairs":
-        _ingest_both(job)
-        S.run_to_end(job.pairs())
-    else:
-        S.run_to_end(job.ingest(source))
-    S.run_to_end(start_published(job, name))
-    return job.latest(name, feed, hourly=name in HOURLY)
+    catch_up(job, [name])
+    return job.latest(name, PUBLISHED[name][2], hourly=name in HOURLY)
 
 
 def readings_per_station_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,11 @@ from pyspark.sql import types as T
 from stationpulse.schemas import MESSAGE_SCHEMA
 
 
+# Session setting: partitions over which the messages of a stored topic are
+# dealt before they are decoded.
+SPREAD = "spark.stationpulse.spread"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of tables (``<name>.parquet``)."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -37,8 +42,10 @@ def read_messages(spark: SparkSession, path: str, spread: int | None = None) ->
 
     The table is read as stored.  ``spread`` deals the messages by id over so
     many partitions first, at the price of a shuffle: it helps where a table
-    is one large row group, which a single task would decode alone.
+    is one large row group, which a single task would decode alone.  Jobs take
+    it from the session setting ``spark.stationpulse.spread``.
     """
+    spread = spread or int(spark.conf.get(SPREAD, "0"))
     messages = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
     return messages.repartition(spread, "partition", "offset") if spread else messages
 

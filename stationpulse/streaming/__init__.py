@@ -13,7 +13,6 @@ query with its own checkpoint:
 
 Spark does not run an aggregate after a stream-stream join in one query,
 which is why the pairs get a table of their own.  Every stage resumes from
-its checkpoint; the file sink's log makes stages 1 and 2 exactly-once, and
-stage 3 writes each micro-batch to a folder named by its batch id, so a
-retried batch replaces its own output.
+its checkpoint; the file sink's log makes stages 1 and 2 exactly-once, and a
+ledger beside the feed says which micro-batches of stage 3 are published.
 """

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from contextlib import contextmanager
 from datetime import timedelta
 
@@ -22,6 +21,7 @@ from stationpulse.schemas import (
     READING_COLUMNS,
     READING_SCHEMA,
 )
+from stationpulse.streaming.feed import FEED_SCHEMA, Feed, checkpoint_id
 
 GRACE = timedelta(hours=24)
 
@@ -30,13 +30,6 @@ _MESSAGE_TEXT = [T.StructField("key", T.StringType()), T.StructField("value", T.
 INGESTED_READING_SCHEMA = T.StructType(READING_SCHEMA.fields + _MESSAGE_TEXT)
 INGESTED_ALERT_SCHEMA = T.StructType(ALERT_SCHEMA.fields + _MESSAGE_TEXT)
 
-FEED_SCHEMA = T.StructType([
-    T.StructField("key", T.StringType()),
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("value", T.StringType()),
-    T.StructField("batch_id", T.LongType()),
-])
-
 
 def _with_trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
@@ -103,18 +96,20 @@ def read_ingested(spark: SparkSession, table_path: str, kind: str,
 
 def start_pairs(readings: DataFrame, alerts: DataFrame, table_path: str, checkpoint: str,
                 trigger: dict | None = None, grace: timedelta = GRACE,
-                tolerance: timedelta = C.DEFAULT_TOLERANCE) -> StreamingQuery:
+                tolerance: timedelta = C.DEFAULT_TOLERANCE, salts: int = 1) -> StreamingQuery:
     """Join reading and alert streams within ``tolerance`` and append the
     pairs to ``table_path``.
 
     Both inputs carry a watermark ``grace`` behind their latest event
     time.  Unmatched rows wait that long for late partners; the join's time
     condition then lets Spark evict them, so state stays bounded by the
-    grace period instead of growing with history.
+    grace period instead of growing with history.  ``salts`` spreads a busy
+    station over so many state partitions; it must stay the same for the life
+    of a checkpoint, as the state is kept by it.
     """
     delay = f"{int(grace.total_seconds())} seconds"
     pairs = C.match(readings.withWatermark("ts", delay), alerts.withWatermark("ts", delay),
-                    tolerance)
+                    tolerance, salts=salts)
     pairs = tap_rows(pairs, "pairs")
     writer = (pairs.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
@@ -126,68 +121,18 @@ def read_pairs(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.readStream.schema(PAIR_SCHEMA).parquet(table_path)
 
 
-def changelog_writer(feed_path: str, query: str,
-                     kafka: dict[str, str] | None = None) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function appending a micro-batch of changed results to
-    ``<feed_path>/query=<query>/batch_id=<n>``.
-
-    A retried micro-batch recomputes the same rows and overwrites its own
-    folder, so every batch is published once.  With ``kafka`` (options of
-    Spark's Kafka sink, e.g. ``kafka.bootstrap.servers`` and ``topic``) the
-    same ``key, value`` messages also go to a live topic; a retried batch
-    may repeat them there, as a topic has no overwrite.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        columns = batch.columns
-        window = (F.col("window_start") if "window_start" in columns
-                  else F.lit(None).cast("timestamp"))
-        messages = batch.select(F.col("key").cast("string").alias("key"),
-                                window.alias("window_start"),
-                                F.col("value").cast("string").alias("value"))
-        target = f"{feed_path}/query={query}/batch_id={batch_id}"
-        messages.write.mode("overwrite").parquet(target)
-        if kafka:
-            stored = batch.sparkSession.read.schema(messages.schema).parquet(target)
-            writer = stored.select("key", "value").write.format("kafka")
-            for option, value in kafka.items():
-                writer = writer.option(option, value)
-            writer.save()
-    return write
-
-
-def start_changelog(results: DataFrame, feed_path: str, query: str, checkpoint: str,
-                    trigger: dict | None = None,
-                    kafka: dict[str, str] | None = None) -> StreamingQuery:
+def start_changelog(results: DataFrame, feed: Feed, query: str, checkpoint: str,
+                    trigger: dict | None = None) -> StreamingQuery:
     """Run a streaming aggregate in update mode and publish every changed
-    ``key, value[, window_start]`` row to the feed (and to a topic with
-    ``kafka``)."""
-    writer = (results.writeStream.outputMode("update")
-              .foreachBatch(changelog_writer(feed_path, query, kafka))
+    ``key, value[, window_start]`` row to the feed under the name ``query``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        feed.publish(query, checkpoint_id(feed.spark, checkpoint), batch, batch_id)
+
+    writer = (results.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
     return _with_trigger(writer, trigger).start()
 
 
-def feed_messages(spark: SparkSession, feed_path: str, query: str) -> DataFrame:
-    """Every message one query published: ``key, window_start, value, batch_id``;
-    none if it has published nothing yet."""
-    path = f"{feed_path}/query={query}"
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if not location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location):
-        return spark.createDataFrame([], FEED_SCHEMA)
-    return spark.read.schema(FEED_SCHEMA).parquet(path)
-
-
-def latest_messages(spark: SparkSession, feed_path: str, query: str,
-                    hourly: bool = False) -> DataFrame:
-    """The latest message per key (and hour) of one query: the current
-    result.  Returns ``key, value`` or ``key, window_start, value``."""
-    messages = feed_messages(spark, feed_path, query)
-    keys = ["key", "window_start"] if hourly else ["key"]
-    return (messages.groupBy(*keys)
-            .agg(F.max_by("value", "batch_id").alias("value"))
-            .select(*keys, "value"))
-
-
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to process all input and stop;
     re-raise its failure, if any."""
@@ -213,8 +158,8 @@ def start_archive(spark: SparkSession, feed_path: str, archive_path: str, checkp
     its log.
 
     The feed is read as a file stream, so a message is archived when its
-    micro-batch folder appears.  A retried feed batch rewrites its folder
-    with new file names, so archiving is at-least-once.
+    micro-batch folder appears.  A feed batch that failed midway rewrites its
+    folder with new file names, so archiving is at-least-once.
     """
     from stationpulse.operators.publish import archive_lines
     from stationpulse.sinks.files import append_text
