@@ -55,6 +55,8 @@ class Feed:
         if entry is None or entry["run"] != run:
             entry = {"run": run, "latest": None, "batches": [], "last": -1}
         if batch_id <= entry["last"]:
+            # Computed all the same, as that commits the state of the aggregate.
+            batch.write.format("noop").mode("overwrite").save()
             return
         window = F.col("window_start") if "window_start" in batch.columns else F.lit(None)
         messages = batch.select(F.col("key").cast("string"), window.cast("timestamp").alias("window_start"),

@@ -139,3 +139,15 @@ def test_bucketed_join_equals_brute_force(spark, seed, tolerance_min):
     want = sorted((s, ts_, ty or "", te, lo or "") for s, ts_, ty, te, lo
                   in brute_force(readings, alerts, tolerance))
     assert got == want
+
+
+@pytest.mark.parametrize("salts", [2, 5])
+def test_salted_join_finds_the_same_pairs(edge, spark, salts):
+    chance = random.Random(salts)
+    busy = [("7", t(10, 0) + timedelta(seconds=chance.randrange(20_000)), n, None, n % 3, n) for n in range(400)]
+    raised = [("7", t(10, 0) + timedelta(seconds=chance.randrange(20_000)), "red", None, 0, n) for n in range(30)]
+    r = edge[0].unionAll(spark.createDataFrame(busy, READING_SCHEMA))
+    a = edge[1].unionAll(spark.createDataFrame(raised, ALERT_SCHEMA))
+    pairs = C.match(r, a, salts=salts)
+    near = sum(abs(x[1] - y[1]) <= timedelta(hours=1) for x in busy for y in raised)
+    assert rows(pairs) == rows(C.match(r, a)) and pairs.count() == 10 + near
