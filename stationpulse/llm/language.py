@@ -9,6 +9,8 @@ read by itself, a worker labels a word once and remembers the result.
 from __future__ import annotations
 
 import re
+import sys
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -28,7 +30,9 @@ TOGETHER = 50_000
 #: Bytes read at once; longer words are read in parts.
 PART = 24
 
-_WORD = re.compile(r"[^\W\d_]+")
+# Letters without the numerals that Python counts as parts of words, such as ½.
+_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
+_WORD = re.compile(rf"[^\W\d_{_NUMERALS}]+")
 
 
 @dataclass
@@ -139,17 +143,22 @@ def spaced(word: str) -> list[bytes]:
     return [text[at:at + PART] for at in range(0, len(text), PART)]
 
 
-def train(examples: list[tuple[str, str]], size: int = 8, rounds: int = 1200, batch: int = 256, seed: int = 1) -> Network:
-    """Fit a network to (word, language) pairs by backpropagation through
-    time, with as many words of each language in a batch."""
+def train(examples: list[tuple[str, str, int]], size: int = 8, rounds: int = 1200, batch: int = 256, seed: int = 1) -> Network:
+    """Fit a network to words, given with their language and number, by
+    backpropagation through time.  A batch has about as many words of each
+    language, and draws them as often as they occur."""
     random = np.random.default_rng(seed)
-    languages = sorted({language for _, language in examples})
-    by_language = [[spaced(w)[0] for w, language in examples if language == known] for known in languages]
+    by_language: dict[str, list[tuple[bytes, int]]] = {}
+    for word, language, number in examples:
+        by_language.setdefault(language, []).extend((part, number) for part in spaced(word))
+    languages = sorted(by_language)
+    parts = [[part for part, _ in by_language[language]] for language in languages]
+    until = [np.cumsum([number for _, number in by_language[language]]) for language in languages]
     net = Network.new(languages, size, random)
     first, second = ([np.zeros_like(w) for w in net.weights()] for _ in range(2))
     for step in range(1, rounds + 1):
         labels = random.integers(len(languages), size=batch)
-        words = [by_language[n][random.integers(len(by_language[n]))] for n in labels]
+        words = [parts[n][np.searchsorted(until[n], random.integers(until[n][-1]), "right")] for n in labels]
         rate = 0.01 * (1 - step / (rounds + 1)) * np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step)
         for w, g, m, v in zip(net.weights(), _gradients(net, words, labels), first, second):
             m += 0.1 * (g - m)
@@ -217,21 +226,26 @@ class Identifier:
             yield self.net.languages[best], float(shares[best] / shares.sum())
 
 
-def labelled_words(docs: DataFrame, learn: Column, documents: int, words: int = 60) -> list[tuple[str, str]]:
-    """Words with the language of their document, from so many documents at
-    most, always the same ones and about as many of each language."""
-    def choose(batches):
+def labelled_words(docs: DataFrame, learn: Column, documents: int) -> list[tuple[str, str, int]]:
+    """All words of so many documents at most, always the same ones and about
+    as many of each language: word, language and number."""
+    def count(batches):
+        counts: Counter[tuple[str, str]] = Counter()
         for batch in batches:
-            rows = [(w, lang.as_py()) for text, lang in zip(batch.column("text"), batch.column("lang"))
-                    for found in [_WORD.findall(text.as_py())] for w in found[::max(1, len(found) // words)]]
-            columns = zip(*rows) if rows else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], names=["word", "lang"])
+            for text, lang in zip(batch.column("text"), batch.column("lang").to_pylist()):
+                for part in pieces(text.as_py()):
+                    counts.update((word, lang) for word in _WORD.findall("".join(part)))
+        words, languages = zip(*counts) if counts else ((), ())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(words, pa.string()), pa.array(languages, pa.string()), pa.array(counts.values(), pa.int64())],
+            names=["word", "lang", "n"])
 
     usable = docs.filter(learn & F.col("text").isNotNull() & F.col("lang").isNotNull())
     chosen = even_sample(saved(usable.select("doc_id", "lang")), "lang", documents).select("doc_id")
     # At most `documents` ids; the texts stay where they are read.
     sample = usable.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id", "left_semi").select("text", "lang")
-    return sorted(tuple(r) for r in sample.mapInArrow(choose, "word string, lang string").collect())
+    counted = sample.mapInArrow(count, "word string, lang string, n long").groupBy("word", "lang").agg(F.sum("n"))
+    return sorted(tuple(r) for r in counted.collect())
 
 
 def identify_languages(docs: DataFrame, learn: Column, documents: int = 2000) -> DataFrame:

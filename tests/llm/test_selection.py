@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from stationpulse.llm.language import identify_languages, labelled_words
+from stationpulse.llm.language import UNKNOWN, identify_languages, labelled_words, spaced
 from stationpulse.llm.mixing import mix, mixed_documents, words_taken
 from stationpulse.llm.quality import quality_verdicts
 from stationpulse.llm.toxicity import toxicity
@@ -41,7 +41,7 @@ def test_language_of_held_out_texts(spark, docs, no_docs):
 def test_a_rare_language_is_learned(spark):
     rows = [(n, words(n, 5), "xc" if n % 200 == 7 else ("xa", "xb")[n % 2]) for n in range(800)]
     found = labelled_words(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.lit(True), 30)
-    assert len(found) == 30 * 5 and sum(lang == "xc" for _, lang in found) == 4 * 5
+    assert sum(n for *_, n in found) == 30 * 5 and sum(n for _, lang, n in found if lang == "xc") == 4 * 5
 
 
 def test_toxic_texts_are_found(spark, docs, no_docs):
@@ -84,3 +84,16 @@ def test_mixed_documents_have_the_words_taken(docs):
     for r in found.collect():
         counts[r.doc_id] = counts.get(r.doc_id, 0) + len(r.text.encode().split())
     assert counts == {n: t for n, t in taken.items() if t}
+
+
+def test_numerals_are_no_letters(spark):
+    rows = [(n, text, lang) for n, (text, lang) in enumerate([("the cat sat", "en"), ("die Katze", "de"), ("½ ² ③ Ⅷ 7", "en"), ("é½", "en")])]
+    found = identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.lit(True))
+    assert {r.doc_id for r in found.collect() if r.lang_pred == UNKNOWN} == {2}
+
+
+def test_languages_are_learned_from_all_parts_of_all_words(spark):
+    long = "a" * 30 + "z" * 30
+    docs = spark.createDataFrame([(1, f"{long} b " * 300, "en"), (2, None, "de")], "doc_id long, text string, lang string")
+    assert labelled_words(docs, F.lit(True), 10) == [(long, "en", 300), ("b", "en", 300)]
+    assert b"".join(spaced(long)) == f" {long} ".encode()
