@@ -123,16 +123,17 @@ def text_value(element: Column, kind: Column) -> Column:
 
 
 def reading_payload(fields: Column, temperature: Column, temperature_kind: Column,
-                    location: Column, location_kind: Column) -> Column:
+                    location: Column, location_kind: Column, allow_others: bool = False) -> Column:
     """Decode parsed reading fields into ``struct(outcome, temperature,
-    location)``; ``outcome`` is ``valid`` or the reject reason.
+    location)``; ``outcome`` is ``valid`` or the reject reason.  With
+    ``allow_others``, further fields are ignored instead of rejected.
 
     ``fields`` is :func:`parse_object` of the payload; the other arguments
     are its two elements and their :func:`kind_of`, computed once upstream.
     """
     value = temperature_value(temperature, temperature_kind)
     outcome = (F.when(fields.isNull(), F.lit(NOT_JSON))
-               .when(~only_fields(fields, READING_FIELDS), F.lit(UNKNOWN_FIELD))
+               .when(F.lit(not allow_others) & ~only_fields(fields, READING_FIELDS), F.lit(UNKNOWN_FIELD))
                .when(value.isNull(), F.lit(BAD_TEMPERATURE))
                .when(is_nested_kind(location_kind), F.lit(BAD_LOCATION))
                .otherwise(F.lit(VALID)))

@@ -13,8 +13,16 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+# The characters with Unicode's property White_Space.
+WHITE_SPACE = ("\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
 
 
 def integer_text(value: Column) -> Column:
@@ -52,3 +60,12 @@ def json_object(*fields: tuple[str, Column]) -> Column:
     """A JSON object text with the given fields in order, nulls written as null."""
     return F.to_json(F.struct(*[col.alias(name) for name, col in fields]),
                      {"ignoreNullFields": "false"})
+
+
+@F.pandas_udf(StringType())
+def caseless_key(text: pd.Series) -> pd.Series:
+    """A key that texts share if they match under Unicode's canonical caseless
+    matching, without white space at both ends.  Spark has no function for
+    this, so use it on distinct texts."""
+    return text.map(lambda t: unicodedata.normalize("NFD", unicodedata.normalize(
+        "NFD", t.strip(WHITE_SPACE)).casefold()), na_action="ignore")

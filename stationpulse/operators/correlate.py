@@ -55,7 +55,7 @@ def _interval(duration: timedelta) -> Column:
 
 def match(readings: DataFrame, alerts: DataFrame,
           tolerance: timedelta = DEFAULT_TOLERANCE,
-          with_reading_id: bool = False, salts: int = 1) -> DataFrame:
+          with_reading_id: bool = False, salts: int = 1, mark: str | None = None) -> DataFrame:
     """Pair each reading with every alert of its station within ``tolerance``.
 
     With ``salts`` over 1, readings are dealt by id over so many keys and
@@ -64,13 +64,18 @@ def match(readings: DataFrame, alerts: DataFrame,
 
     Returns ``station, ts, type, temperature, location``; with
     ``with_reading_id`` also the reading's ``partition`` and ``offset``.
-    Null stations never match.
+    ``mark`` names a boolean column of both sides; a pair has it set where its
+    reading or its alert has.  Null stations never match.
     """
     reading_cols = ["station", "ts", "temperature", "location"]
     if with_reading_id:
         reading_cols += ["partition", "offset"]
+    alert_cols = ["type"]
+    if mark:
+        reading_cols.append(mark)
+        alert_cols.append(F.col(mark).alias("a_mark"))
     salt = F.pmod(F.xxhash64("partition", "offset"), F.lit(salts)) if salts > 1 else F.lit(0)
-    r, a, condition = _bucketed(readings.select(*reading_cols, salt.cast("int").alias("salt")), alerts, tolerance, ["type"])
+    r, a, condition = _bucketed(readings.select(*reading_cols, salt.cast("int").alias("salt")), alerts, tolerance, alert_cols)
     if salts > 1:
         a = a.withColumn("a_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         condition = condition & (r["salt"] == a["a_salt"])
@@ -78,11 +83,13 @@ def match(readings: DataFrame, alerts: DataFrame,
            r["temperature"], r["location"]]
     if with_reading_id:
         out += [r["partition"], r["offset"]]
+    if mark:
+        out.append((r[mark] | a["a_mark"]).alias(mark))
     return r.join(a, condition, "inner").select(*out)
 
 
 def _bucketed(readings: DataFrame, alerts: DataFrame, tolerance: timedelta,
-              alert_cols: list[str] | None = None):
+              alert_cols: list[str | Column] | None = None):
     """The bucketed sides of the interval join and its condition."""
     width = 2 * micros(tolerance)
     tol = micros(tolerance)

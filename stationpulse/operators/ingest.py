@@ -9,6 +9,8 @@ exactly once.  Repeated messages are kept: each row is its own event.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,10 +47,11 @@ def _decode(messages: DataFrame, payload_struct, field_names: tuple[str, str]) -
             .select(*_BASE, "payload.*"))
 
 
-def decode_readings(messages: DataFrame) -> DataFrame:
+def decode_readings(messages: DataFrame, allow_others: bool = False) -> DataFrame:
     """Reading messages with their decode: ``topic, partition, offset, ts,
-    station, key, value, outcome, temperature, location``."""
-    return _decode(messages, P.reading_payload, P.READING_FIELDS)
+    station, key, value, outcome, temperature, location``.  With
+    ``allow_others``, fields that readings don't have are ignored."""
+    return _decode(messages, partial(P.reading_payload, allow_others=allow_others), P.READING_FIELDS)
 
 
 def decode_alerts(messages: DataFrame) -> DataFrame:

@@ -82,3 +82,9 @@ def late_rows_per_topic(*topics: DataFrame, grace: timedelta = DEFAULT_GRACE) ->
                           F.count(F.when(late, 1)).alias("n_late")))
         counted = per_topic if counted is None else counted.unionByName(per_topic)
     return counted
+
+
+def late_messages(messages: DataFrame, grace: timedelta = DEFAULT_GRACE) -> DataFrame:
+    """The late messages of a topic, exact copies included."""
+    late = F.unix_micros("prev_max_ts") - F.unix_micros("ts") > micros(grace)
+    return messages.join(previous_max_timestamp(messages).where(late), ["topic", "partition", "offset"], "left_semi").select(*messages.columns)

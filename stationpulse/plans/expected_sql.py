@@ -310,6 +310,32 @@ SUSPECT_READINGS_SQL = _R + """
 SELECT station, ts, temperature, location, "partition", "offset", median_temperature
 FROM days WHERE abs(temperature - median_temperature) > 50"""
 
+ALERTS_WITH_LAST_READING_SQL = _RA + """
+, numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS n FROM alerts),
+  taken AS (SELECT n, max({'ts': r.ts, 'p': r."partition", 'o': r."offset",
+                           'temperature': r.temperature, 'location': r.location}) AS last
+            FROM numbered a JOIN readings r ON r.station = a.station AND r.ts <= a.ts GROUP BY n)
+SELECT station, ts, type, location, "partition", "offset", last.ts AS reading_ts,
+       last.temperature AS temperature, last.location AS reading_location
+FROM numbered LEFT JOIN taken USING (n)"""
+
+RED_ALERT_CONFIRMATION_SQL = _A + """
+, reds AS MATERIALIZED (SELECT *, row_number() OVER () AS n FROM alerts WHERE type = 'red')
+SELECT a.station, a.ts, a.location, a."partition", a."offset", count(DISTINCT b.station) AS n_other_stations
+FROM reds a LEFT JOIN reds b
+  ON b.location = a.location AND b.station IS DISTINCT FROM a.station
+ AND b.ts >= a.ts - INTERVAL 1 HOUR AND b.ts <= a.ts + INTERVAL 1 HOUR
+GROUP BY a.n, a.station, a.ts, a."partition", a."offset", a.location"""
+
+STATION_BIAS_SQL = _R + """
+, hours AS (SELECT station, location, date_trunc('hour', ts) AS hour, sum(temperature) AS total, count(*) AS n
+            FROM readings WHERE station IS NOT NULL AND location IS NOT NULL GROUP BY ALL),
+  differences AS (SELECT a.station, any_value(a.total / a.n) - sum(b.total) / sum(b.n) AS difference
+                  FROM hours a JOIN hours b ON b.location = a.location AND b.hour = a.hour AND b.station <> a.station
+                  GROUP BY a.station, a.location, a.hour)
+SELECT station, count(*) AS n_hours, round(median(difference), 6) AS median_difference
+FROM differences GROUP BY station"""
+
 # Job name -> statement.
 BY_JOB = {
     "ingest_readings": INGEST_READINGS_SQL,
@@ -349,4 +375,7 @@ BY_JOB = {
     "station_outages": STATION_OUTAGES_SQL,
     "station_location_changes": STATION_LOCATION_CHANGES_SQL,
     "suspect_readings": SUSPECT_READINGS_SQL,
+    "alerts_with_last_reading": ALERTS_WITH_LAST_READING_SQL,
+    "red_alert_confirmation": RED_ALERT_CONFIRMATION_SQL,
+    "station_bias": STATION_BIAS_SQL,
 }

@@ -103,10 +103,15 @@ def results_feed_from(readings: DataFrame, alerts: DataFrame) -> DataFrame:
                _entry("alerts_per_type", F.col("type"), X.integer_text(F.col("n")))),
     ])
 
-    # One join; red-only results are filtered aggregates over the same pairs.
-    pairs = (C.reading_alert_pairs(readings, alerts)
-             .select("station", "location", "temperature", "type",
-                     F.window("ts", A.HOUR).start.alias("hour")))
+    return (reading_rows.unionByName(alert_rows)
+            .unionByName(pair_results(C.reading_alert_pairs(readings, alerts))))
+
+
+def pair_results(pairs: DataFrame) -> DataFrame:
+    """The feed rows of the four results that are taken from reading/alert
+    pairs.  Red-only results are filtered aggregates over the same pairs."""
+    pairs = pairs.select("station", "location", "temperature", "type",
+                         F.window("ts", A.HOUR).start.alias("hour"))
     is_red = F.col("type") == F.lit(C.RED)
     per_pair_key = (pairs
                     .groupingSets([["location", "hour"], ["station"], ["hour"], []],
@@ -120,7 +125,7 @@ def results_feed_from(readings: DataFrame, alerts: DataFrame) -> DataFrame:
     set_id = F.col("set_id")
     has_red = F.col("n_red") > 0
     red_key = F.lit(C.RED)
-    pair_rows = _fan_out(per_pair_key, [
+    return _fan_out(per_pair_key, [
         F.when((set_id == 7) & has_red, _entry("min_temperature_under_red_alert", red_key,
                                                X.integer_text(F.col("min_red")))),
         F.when((set_id == 2) & F.col("location").isNotNull(),
@@ -133,7 +138,6 @@ def results_feed_from(readings: DataFrame, alerts: DataFrame) -> DataFrame:
                                                red_key, X.double_text(F.col("avg_red")),
                                                F.col("hour"))),
     ])
-    return reading_rows.unionByName(alert_rows).unionByName(pair_rows)
 
 
 def results_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

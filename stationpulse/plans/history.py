@@ -25,6 +25,21 @@ from stationpulse.streaming.ledger import Ledger
 HISTORY_SCHEMA = "station string, ts timestamp, temperature int, location string, n_messages long"
 
 
+def new_messages(messages: DataFrame, offsets: dict[str, int]) -> tuple[DataFrame, dict[str, int]]:
+    """A topic's messages beyond the ``offsets`` done of each partition, and
+    the offsets that these reach (empty if there are no such messages)."""
+    log = F.concat_ws("/", "topic", "partition")
+    done = F.create_map(*(F.lit(x) for pair in offsets.items() for x in pair)).cast("map<string,bigint>")
+    new = messages.where(F.col("offset") > F.coalesce(F.try_element_at(done, log), F.lit(-1)))
+    # One row for each partition of the topic.
+    reached = {r[0]: r[1] for r in new.groupBy(log).agg(F.max("offset")).collect()}
+    if not reached:
+        return new, reached
+    # Messages that arrive from now on are left to the next update.
+    until = F.create_map(*(F.lit(x) for pair in reached.items() for x in pair))
+    return new.where(F.col("offset") <= F.try_element_at(until, log)), reached
+
+
 class ReadingHistory:
     """The history at ``path``; one job at a time may update it."""
 
@@ -44,16 +59,10 @@ class ReadingHistory:
         update had it doesn't count once more.
         """
         entry = self._entry()
-        log = F.concat_ws("/", "topic", "partition")
-        done = F.create_map(*(F.lit(x) for pair in entry["offsets"].items() for x in pair)).cast("map<string,bigint>")
-        new = messages.where(F.col("offset") > F.coalesce(F.try_element_at(done, log), F.lit(-1)))
-        # One row for each partition of the topic.
-        reached = {r[0]: r[1] for r in new.groupBy(log).agg(F.max("offset")).collect()}
+        new, reached = new_messages(messages, entry["offsets"])
         if not reached:
             return False
-        # Messages that arrive from now on are left to the next update.
-        until = F.create_map(*(F.lit(x) for pair in reached.items() for x in pair))
-        fresh = distinct_readings(ingest.valid_readings(new.where(F.col("offset") <= F.try_element_at(until, log))))
+        fresh = distinct_readings(ingest.valid_readings(new))
 
         number = entry["updates"] + 1
         added = self._write(fresh, f"{self.path}/update={number}")

@@ -1,4 +1,4 @@
-"""Jobs that keep a clean history of readings and list incidents.
+"""Jobs that keep clean tables of readings, list incidents and report on places.
 
 Each decodes a topic once, into a table of typed rows below the session's
 shared folder, and works on that table.
@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationpulse.operators import incidents
+from stationpulse.operators import incidents, places, running
 from stationpulse.plans import tables
 from stationpulse.plans.history import ReadingHistory
 from stationpulse.plans.ingest_tables import ingested_valid
+from stationpulse.plans.quarantine import ReadingTables
 from stationpulse.streaming.workspace import new_workspace
 
 
@@ -48,3 +49,34 @@ def suspect_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged.write.partitionBy("suspect").parquet(path)
     return spark.read.schema(judged.schema).parquet(path).where("suspect").select(
         "station", "ts", "temperature", "location", "partition", "offset", "median_temperature")
+
+
+def alerts_with_last_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts with the last reading of their station, however old."""
+    return running.with_last_reading(ingested_valid(spark, tables_dir, "alerts"), ingested_valid(spark, tables_dir, "readings"))
+
+
+def red_alert_confirmation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Red alerts with the number of other stations that confirm them."""
+    return running.red_alert_confirmation(ingested_valid(spark, tables_dir, "alerts"))
+
+
+def place_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings, temperatures and alerts of each place over all its spellings."""
+    return places.place_report(tables.readings(spark, tables_dir), tables.alerts(spark, tables_dir))
+
+
+def station_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median difference of each station from the others at its location."""
+    return places.station_bias(tables.readings(spark, tables_dir))
+
+
+def recovered_readings(spark: SparkSession, tables_dir: str, tables_path: str | None = None) -> DataFrame:
+    """Replay the quarantine of the reading topic and return the readings that
+    had been rejected only for unknown fields.  They join the typed readings at
+    ``tables_path``, or in new tables below the shared folder; running this
+    again adds nothing."""
+    kept = ReadingTables(spark, tables_path or new_workspace(spark, "quarantine").table("readings"))
+    kept.update(tables.reading_messages(spark, tables_dir))
+    kept.replay()
+    return kept.recovered()

@@ -25,7 +25,8 @@ def test_job_matches_sql(spark, sf001, job):
                                  "pairs_per_alert_type", "late_rows_per_topic",
                                  "audit_alerts", "payload_validation_report",
                                  "reading_history", "alert_episodes", "station_outages",
-                                 "station_location_changes", "suspect_readings"])
+                                 "station_location_changes", "suspect_readings",
+                                 "alerts_with_last_reading", "red_alert_confirmation", "station_bias"])
 def test_job_matches_sql_on_odd_tables(spark, job):
     from tests.conftest import data_root
     import os
