@@ -336,6 +336,13 @@ STATION_BIAS_SQL = _R + """
 SELECT station, count(*) AS n_hours, round(median(difference), 6) AS median_difference
 FROM differences GROUP BY station"""
 
+STATION_STATUS_SQL = _RA + """
+, newest AS (SELECT station, max({'ts': ts, 'p': "partition", 'o': "offset", 'temperature': temperature, 'location': location}) AS r
+             FROM readings GROUP BY station),
+  raised AS (SELECT station, max({'ts': ts, 'p': "partition", 'o': "offset", 'type': type}) AS a FROM alerts GROUP BY station)
+SELECT station, r.ts AS last_reading, r.temperature AS temperature, r.location AS location, a.ts AS last_alert, a.type AS alert_type
+FROM newest FULL JOIN raised USING (station) WHERE station IS NOT NULL"""
+
 # Job name -> statement.
 BY_JOB = {
     "ingest_readings": INGEST_READINGS_SQL,
