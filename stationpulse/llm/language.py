@@ -9,7 +9,6 @@ read by itself, a worker labels a word once and remembers the result.
 from __future__ import annotations
 
 import re
-import sys
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -30,9 +29,16 @@ TOGETHER = 50_000
 #: Bytes read at once; longer words are read in parts.
 PART = 24
 
-# Letters without the numerals that Python counts as parts of words, such as ½.
-_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isnumeric() and not c.isalpha())
-_WORD = re.compile(rf"[^\W\d_{_NUMERALS}]+")
+_WORD = re.compile(r"[^\W\d_]+")
+# That pattern takes numerals such as ½ for letters.  Those beyond U+FFFF are
+# looked at one by one, since a long list of them slows the search down.
+_NUMERAL = re.compile("[" + "".join(
+    c for c in map(chr, range(0x10000)) if c.isnumeric() and not c.isdecimal() and not c.isalpha()) + "\U00010000-\U0010FFFF]")
+
+
+def words_of(text: str) -> list[str]:
+    """Runs of letters."""
+    return _WORD.findall(_NUMERAL.sub(lambda c: c[0] if c[0].isalpha() or not c[0].isnumeric() else " ", text))
 
 
 @dataclass
@@ -209,7 +215,7 @@ class Identifier:
         for number, text in enumerate(texts):
             totals.append(np.zeros(self.labels.shape[1]))
             for part in pieces(text or ""):
-                group.append((number, _WORD.findall("".join(part))))
+                group.append((number, words_of("".join(part))))
                 size += len(group[-1][1])
                 if size > TOGETHER:
                     self._add(group, totals)
@@ -234,7 +240,7 @@ def labelled_words(docs: DataFrame, learn: Column, documents: int) -> list[tuple
         for batch in batches:
             for text, lang in zip(batch.column("text"), batch.column("lang").to_pylist()):
                 for part in pieces(text.as_py()):
-                    counts.update((word, lang) for word in _WORD.findall("".join(part)))
+                    counts.update((word, lang) for word in words_of("".join(part)))
         words, languages = zip(*counts) if counts else ((), ())
         yield pa.RecordBatch.from_arrays(
             [pa.array(words, pa.string()), pa.array(languages, pa.string()), pa.array(counts.values(), pa.int64())],
