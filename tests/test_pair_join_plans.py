@@ -7,6 +7,7 @@ import datetime as dt
 
 import pytest
 
+from stationpulse.operators import correlate, publish
 from stationpulse.plans import batch, tables
 from stationpulse.schemas import MESSAGE_SCHEMA
 
@@ -16,6 +17,8 @@ JOBS = {
     "hourly_min_temperature_per_red_alert_station": batch.hourly_min_temperature_per_red_alert_station,
     "min_temperature_per_red_alert_station": batch.min_temperature_per_red_alert_station,
     "min_temperature_under_red_alert": batch.min_temperature_under_red_alert,
+    "publish_pairs": lambda spark, folder: publish.pair_messages_out(
+        correlate.reading_alert_pairs(tables.readings(spark, folder), tables.alerts(spark, folder))),
 }
 
 
