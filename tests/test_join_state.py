@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from stationpulse.schemas import ALERT_SCHEMA, READING_SCHEMA
+from stationpulse.plans import streams
+from stationpulse.schemas import ALERT_SCHEMA, MESSAGE_SCHEMA, READING_SCHEMA
 from stationpulse.streaming import stages
 
 
@@ -28,3 +29,19 @@ def test_salted_join_drops_old_state(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/pairs").count() == 3 * 100 * 10
     # A day's 100 readings and 10 alerts, each alert for two hours and four salts.
     assert held == [180, 180, 180]
+
+
+def test_replay_of_stored_topics_holds_alerts_only_for_their_hours(spark, tmp_path):
+    for kind, value in (("reading", '{"temperature": 5}'), ("alert", '{"type": "red"}')):  # made up for this test
+        columns = {"key": F.lit("7").cast("binary"), "value": F.lit(value).cast("binary"), "topic": F.lit(kind),
+                   "partition": F.lit(0), "offset": F.col("id"), "timestamp": F.timestamp_seconds(F.lit(1_700_000_000)),
+                   "timestampType": F.lit(0)}
+        (spark.range(1).select(*(columns[name].alias(name) for name in MESSAGE_SCHEMA.fieldNames()))
+         .write.parquet(f"{tmp_path}/{kind}_messages.parquet"))
+    job = streams._job(spark, str(tmp_path), "join_state")
+    streams._ingest_both(job)
+    query = job.pairs()
+    stages.run_to_end(query)
+    # The reading, and the alert for two hours.
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
+    assert job.spark.read.parquet(job.ws.table("pairs")).count() == 1
