@@ -40,11 +40,26 @@ def previous_max_timestamp(messages: DataFrame, block_offsets: int = BLOCK_OFFSE
                            blocks_per_super: int = BLOCKS_PER_SUPER) -> DataFrame:
     """Messages with ``prev_max_ts``: the greatest timestamp among rows of
     lower offset in the same topic and partition (null for the first)."""
-    rows = (messages
+    rows = _in_blocks(messages, block_offsets)
+    keys = ["topic", "partition"]
+    in_block = (Window.partitionBy(*keys, "block").orderBy("offset")
+                .rangeBetween(Window.unboundedPreceding, -1))
+    return (rows.join(_block_prefix(rows, blocks_per_super).drop("block_max"), [*keys, "block"], "left")
+            .select(*keys, "offset", "ts",
+                    F.greatest(F.col("before_block"), F.max("ts").over(in_block))
+                    .alias("prev_max_ts")))
+
+
+def _in_blocks(messages: DataFrame, block_offsets: int) -> DataFrame:
+    return (messages
             .select("topic", "partition", "offset", F.col("timestamp").alias("ts"))
             .withColumn("block", floor_div(F.col("offset"), block_offsets)))
-    keys = ["topic", "partition"]
 
+
+def _block_prefix(rows: DataFrame, blocks_per_super: int) -> DataFrame:
+    """The greatest timestamp of each block, and of the blocks before it:
+    ``topic, partition, block, block_max, before_block``."""
+    keys = ["topic", "partition"]
     blocks = (rows.groupBy(*keys, "block").agg(F.max("ts").alias("block_max"))
               .withColumn("super", floor_div(F.col("block"), blocks_per_super)))
     supers = blocks.groupBy(*keys, "super").agg(F.max("block_max").alias("super_max"))
@@ -53,21 +68,14 @@ def previous_max_timestamp(messages: DataFrame, block_offsets: int = BLOCK_OFFSE
         F.max("super_max").over(Window.partitionBy(*keys).orderBy("super")
                                 .rowsBetween(Window.unboundedPreceding, -1))
         .alias("before_super"))
-    block_prefix = (blocks
-                    .withColumn("before_in_super",
-                                F.max("block_max").over(
-                                    Window.partitionBy(*keys, "super").orderBy("block")
-                                    .rowsBetween(Window.unboundedPreceding, -1)))
-                    .join(before_super, [*keys, "super"], "left")
-                    .select(*keys, "block",
-                            F.greatest("before_super", "before_in_super").alias("before_block")))
-
-    in_block = (Window.partitionBy(*keys, "block").orderBy("offset")
-                .rangeBetween(Window.unboundedPreceding, -1))
-    return (rows.join(block_prefix, [*keys, "block"], "left")
-            .select(*keys, "offset", "ts",
-                    F.greatest(F.col("before_block"), F.max("ts").over(in_block))
-                    .alias("prev_max_ts")))
+    return (blocks
+            .withColumn("before_in_super",
+                        F.max("block_max").over(
+                            Window.partitionBy(*keys, "super").orderBy("block")
+                            .rowsBetween(Window.unboundedPreceding, -1)))
+            .join(before_super, [*keys, "super"], "left")
+            .select(*keys, "block", "block_max",
+                    F.greatest("before_super", "before_in_super").alias("before_block")))
 
 
 def late_rows_per_topic(*topics: DataFrame, grace: timedelta = DEFAULT_GRACE) -> DataFrame:
@@ -85,6 +93,19 @@ def late_rows_per_topic(*topics: DataFrame, grace: timedelta = DEFAULT_GRACE) ->
 
 
 def late_messages(messages: DataFrame, grace: timedelta = DEFAULT_GRACE) -> DataFrame:
-    """The late messages of a topic, exact copies included."""
+    """The late messages of a topic, exact copies included.
+
+    Only messages behind the greatest timestamp up to the end of their block can
+    be late.  The others are left out where they are read, by a broadcast of one
+    row for each block, so that few payloads are shuffled.
+    """
     late = F.unix_micros("prev_max_ts") - F.unix_micros("ts") > micros(grace)
-    return messages.join(previous_max_timestamp(messages).where(late), ["topic", "partition", "offset"], "left_semi").select(*messages.columns)
+    latest = _block_prefix(_in_blocks(messages, BLOCK_OFFSETS), BLOCKS_PER_SUPER).select(
+        F.col("topic").alias("of_topic"), F.col("partition").alias("of_partition"), "block",
+        F.greatest("block_max", "before_block").alias("latest"))
+    behind = messages.join(
+        F.broadcast(latest),
+        (F.col("topic") == F.col("of_topic")) & (F.col("partition") == F.col("of_partition"))
+        & (floor_div(F.col("offset"), BLOCK_OFFSETS) == F.col("block"))
+        & (F.unix_micros("latest") - F.unix_micros("timestamp") > micros(grace)), "left_semi")
+    return behind.join(previous_max_timestamp(messages).where(late), ["topic", "partition", "offset"], "left_semi").select(*messages.columns)
