@@ -12,6 +12,7 @@ from stationpulse.streaming.workspace import Workspace
 JOBS = {
     "hourly_avg_temperature_under_red_alert": (streams.hourly_avg_temperature_under_red_alert_stream, "5.0"),
     "min_temperature_per_red_alert_station": (streams.min_temperature_per_red_alert_station_stream, "5"),
+    "min_temperature_under_red_alert": (streams.min_temperature_under_red_alert_stream, "5"),
 }
 
 
