@@ -45,3 +45,22 @@ def test_replay_of_stored_topics_holds_alerts_only_for_their_hours(spark, tmp_pa
     # The reading, and the alert for two hours.
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
     assert job.spark.read.parquet(job.ws.table("pairs")).count() == 1
+
+
+def test_evicted_rows_leave_the_memory(spark, tmp_path):
+    """A store in memory holds only the state that is left after old rows went."""
+    start = F.timestamp_seconds(F.lit(1_700_000_000) + F.when(F.col("id") == 0, 4 * 86_400).otherwise(0))
+    for kind, schema, number in (("readings", READING_SCHEMA, 20_000), ("alerts", ALERT_SCHEMA, 2)):
+        third = F.col("id").cast("int") if kind == "readings" else F.lit("red")
+        (spark.range(number).select(F.lit("7"), start, third, F.lit("Beja"), F.lit(0), "id").toDF(*schema.fieldNames())
+         .write.parquet(f"{tmp_path}/{kind}"))
+    readings, alerts = (spark.readStream.schema(schema).parquet(f"{tmp_path}/{kind}")
+                        for kind, schema in (("readings", READING_SCHEMA), ("alerts", ALERT_SCHEMA)))
+    store = {"spark.sql.streaming.stateStore.providerClass":
+             "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"}
+    with stages._settings(spark, store), stages.state_partitions(spark, 1):
+        query = stages.start_pairs(readings, alerts, f"{tmp_path}/pairs", f"{tmp_path}/checkpoint")
+    stages.run_to_end(query)
+    full, left = (progress["stateOperators"][0] for progress in query.recentProgress)
+    assert (full["numRowsTotal"], left["numRowsTotal"]) == (20_004, 3)
+    assert left["memoryUsedBytes"] < full["memoryUsedBytes"] / 10
