@@ -46,3 +46,9 @@ def test_only_plain_payloads_skip_the_parse(spark, monkeypatch, first):
 
     monkeypatch.setitem(payload.PLAIN, first, r"^never\z")
     assert decode(messages).orderBy("offset").collect() == rows
+
+
+@pytest.mark.parametrize("decode, first", [(ingest.valid_readings, "temperature"), (ingest.valid_alerts, "type")])
+def test_payloads_are_matched_once(spark, decode, first):
+    plan = decode(spark.createDataFrame([(b"7", b"{}", "t", 0, 0, None, 0)], MESSAGE_SCHEMA))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(payload.PLAIN[first]) == 1
